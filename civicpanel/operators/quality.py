@@ -130,7 +130,7 @@ def unmapped_codes(df: DataFrame, column: str, dictionary: DataFrame, code_col:
     return unmapped.select(
         F.col("value").alias(column),
         "row_count",
-        (F.col("row_count") / F.col("__total")).alias("share"),
+        F.try_divide(F.col("row_count"), F.col("__total")).alias("share"),
     )
 
 

@@ -77,12 +77,28 @@ def spark_rows(df, digits: int = 6) -> tuple[list[str], list[tuple]]:
     return cols, sorted(data, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(df, base_dir: str, sql: str, digits: int = 6) -> None:
+def _sort_key(row: tuple) -> tuple:
+    # floats only break ties, rounded coarsely, so tiny differences keep the order
+    return tuple(
+        (x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, base_dir: str, sql: str, digits: int = 9) -> None:
     cols, got = spark_rows(df, digits)
     names, records = duck_rows(base_dir, sql)
     assert names == cols, (names, cols)
     date_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "date"}
     want = rows_of(records, cols, digits, date_cols)
     assert len(got) == len(want), (len(got), len(want))
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
