@@ -36,6 +36,8 @@ def local_session(cores: int = 8, app_name: str = "civicpanel", extra: dict | No
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.default.parallelism", str(cores))
         .config("spark.driver.memory", "8g")
+        # small inputs still spread a shuffle over every core instead of one task
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -149,31 +149,25 @@ class Encoding:
 MAX_CATEGORY_VALUES = 100_000
 
 
-def _ordered_labels(index_table: DataFrame) -> list[str]:
-    rows = (
-        index_table.where(F.col("value").isNotNull())
-        .select("value", "index")
-        .limit(MAX_CATEGORY_VALUES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATEGORY_VALUES:
+def learn_encoding(cells: DataFrame, weight: str = "weight") -> Encoding:
+    """Label lists from (training) cells in one pass: area and weekday by weighted
+    frequency, years ascending, months 1..12."""
+    years = cells.where(F.col("year").isNotNull()).groupBy(F.col("year").cast("string").alias("value")).agg(
+        F.min(F.col("year")).cast("double").alias("index")
+    ).select(F.lit("year").alias("column_name"), "value", "index")
+    tables = [
+        frequency_index(cells, c, weight).where(F.col("value").isNotNull()).select("column_name", "value", "index")
+        for c in ("area", "day_name")
+    ]
+    rows = tables[0].unionByName(tables[1]).unionByName(years).limit(3 * MAX_CATEGORY_VALUES + 1).collect()
+    if len(rows) > 3 * MAX_CATEGORY_VALUES:
         raise ValueError("too many distinct category values for one-hot encoding")
-    return [r["value"] for r in sorted(rows, key=lambda r: r["index"])]
 
+    def ordered(column: str) -> list[str]:
+        chosen = [r for r in rows if r["column_name"] == column]
+        return [r["value"] for r in sorted(chosen, key=lambda r: r["index"])]
 
-def learn_encoding(cells: DataFrame, weight: str = "weight") -> Encoding:
-    """Label lists from (training) cells: area and weekday by weighted frequency, years
-    ascending, months 1..12."""
-    years = [
-        r.year
-        for r in cells.where(F.col("year").isNotNull()).select("year").distinct().limit(MAX_CATEGORY_VALUES).collect()
-    ]
-    return Encoding(
-        area=_ordered_labels(frequency_index(cells, "area", weight)),
-        day_name=_ordered_labels(frequency_index(cells, "day_name", weight)),
-        year=[str(y) for y in sorted(years)],
-        month=list(MONTHS),
-    )
+    return Encoding(area=ordered("area"), day_name=ordered("day_name"), year=ordered("year"), month=list(MONTHS))
 
 
 def encoder_model(encoding: Encoding, cells: DataFrame) -> PipelineModel:

@@ -126,7 +126,7 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_cell_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the default ridge model fit over all weighted cells."""
-    cells = _cells(spark, base_dir)
+    cells = _checkpointed(_cells(spark, base_dir))
     encoding = model.learn_encoding(cells)
     encoded = model.encoder_model(encoding, cells).transform(cells)
     fitted = model.regression().fit(encoded)
@@ -145,13 +145,22 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def search(spark: SparkSession, train_cells: DataFrame, parallelism: int = 8):
+# Cells per partition of the encoded training table. The table has one row per
+# (day, area) cell, so it is small at any input size and usually one partition: each of
+# the 150 fits then runs as a single task instead of paying for many.
+CELLS_PER_PARTITION = 500_000
+
+
+def search(spark: SparkSession, train_cells: DataFrame, parallelism: int = 16):
     """Cross-validate the 50 candidates over training cells (with ``fold``) and refit the
     best on all of them. Returns (feature pipeline + model, candidate table)."""
     encoding = model.learn_encoding(train_cells)
     features = model.encoder_model(encoding, train_cells)
     encoded = _checkpointed(features.transform(train_cells).select("features", "label", "weight", "fold"))
+    parts = max(1, -(-encoded.count() // CELLS_PER_PARTITION))
+    encoded = encoded.coalesce(parts).cache()
     cv_model, grid, metrics = model.cross_validate(encoded, parallelism)
+    encoded.unpersist()
     table = model.candidate_table(spark, grid, metrics)
     return PipelineModel(stages=features.stages + [cv_model.bestModel]), table
 
@@ -160,12 +169,12 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cross-validated RMSE of each of the 50 candidates over training cells."""
     cells = _cells(spark, base_dir).withColumn("split", model.split_of_cell())
     train = cells.where(F.col("split") == "train").withColumn("fold", model.fold_of_cell())
-    _, table = search(spark, train)
+    _, table = search(spark, _checkpointed(train))
     return table
 
 
 def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool = False,
-                  parallelism: int = 8) -> TrainingRun:
+                  parallelism: int = 16) -> TrainingRun:
     """Clean, build cells, split, tune, refit, score held-out requests and evaluate.
 
     Writes ``scored`` (held-out rows with predictions), ``candidates`` (mean RMSE per
@@ -186,10 +195,11 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
             .agg(F.count(F.lit(1)).cast("double").alias("weight"))
             .withColumn("label", F.coalesce(F.col("incident_count"), F.lit(0)).cast("double"))
         )
+        train = _checkpointed(train)
     else:
         panel = counts.daily_panel(requests, incidents)
         cells = model.training_cells(panel).withColumn("split", model.split_of_cell())
-        train = cells.where(F.col("split") == "train").withColumn("fold", model.fold_of_cell())
+        train = _checkpointed(cells.where(F.col("split") == "train").withColumn("fold", model.fold_of_cell()))
         test_requests = requests.where(F.col("event_day").isNotNull()).where(model.split_of_cell() == "test")
         # whole cells are held out, so the held-out requests alone give each test
         # cell its full request count
