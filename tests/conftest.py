@@ -2,9 +2,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 
+import civicpanel
 from civicpanel.config import local_session
 
+# executors receive the library's functions by value, whatever their working directory
+cloudpickle.register_pickle_by_value(civicpanel)
+
 RAW_TABLES = ["service_requests", "arrests", "api_records", "landing_files", "borough_codes"]
 
 
