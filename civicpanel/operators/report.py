@@ -29,35 +29,51 @@ def weighted_correlation_matrix(cells: DataFrame, columns: list[str], weight: st
     """Pearson correlation of every ordered pair of ``columns`` over rows that each cell
     stands for ``weight`` times; null where either column has zero variance.
 
-    One aggregation collects the weighted first and second moments; the 25 entries are
-    then derived on that single row.
+    Each cell row is unpivoted into one row per unordered column pair, and a grouped
+    aggregation per pair collects six weighted sums: a narrow aggregate that stays
+    small in generated code however many columns are correlated. The per-pair results
+    are then mirrored to both orders.
     """
     w = F.col(weight).cast("double")
-    xs = {c: F.col(c).cast("double") - F.lit(MOMENT_SHIFTS.get(c, 0.0)) for c in columns}
-    aggs = [F.sum(w).alias("__w")]
-    aggs += [F.sum(w * xs[c]).alias(f"__s_{i}") for i, c in enumerate(columns)]
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    aggs += [F.sum(w * xs[columns[i]] * xs[columns[j]]).alias(f"__p_{i}_{j}") for i, j in pairs]
-    moments = cells.agg(*aggs)
-
-    total = F.col("__w")
-    mean = {i: F.try_divide(F.col(f"__s_{i}"), total) for i in range(len(columns))}
-    cov = {(i, j): F.try_divide(F.col(f"__p_{i}_{j}"), total) - mean[i] * mean[j] for i, j in pairs}
-    entries = []
-    for i, j in itertools.product(range(len(columns)), repeat=2):
-        a, b = min(i, j), max(i, j)
-        var_a, var_b = cov[(a, a)], cov[(b, b)]
-        degenerate = _zero_var(var_a, mean[a]) | _zero_var(var_b, mean[b]) | total.isNull()
-        value = F.lit(1.0) if i == j else F.try_divide(cov[(a, b)], F.sqrt(var_a * var_b))
-        clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
-        entries.append(
-            F.struct(
-                F.lit(columns[i]).alias("col_x"),
-                F.lit(columns[j]).alias("col_y"),
-                F.when(degenerate, F.lit(None).cast("double")).otherwise(clipped).alias("corr"),
-            )
-        )
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    values = F.array(*[F.col(c).cast("double") - F.lit(MOMENT_SHIFTS.get(c, 0.0)) for c in columns])
+    pairs = F.array(
+        *[
+            F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), F.lit(i + 1).alias("i"),
+                     F.lit(j + 1).alias("j"))
+            for i, j in itertools.combinations_with_replacement(range(len(columns)), 2)
+        ]
+    )
+    long = cells.select(w.alias("w"), values.alias("v"), F.explode(pairs).alias("p")).select(
+        "w",
+        F.col("p.a").alias("a"),
+        F.col("p.b").alias("b"),
+        F.element_at("v", F.col("p.i")).alias("x"),
+        F.element_at("v", F.col("p.j")).alias("y"),
+    )
+    wx, wy = F.col("w") * F.col("x"), F.col("w") * F.col("y")
+    sums = long.groupBy("a", "b").agg(
+        F.sum("w").alias("sw"),
+        F.sum(wx).alias("sx"),
+        F.sum(wy).alias("sy"),
+        F.sum(wx * F.col("x")).alias("sxx"),
+        F.sum(wy * F.col("y")).alias("syy"),
+        F.sum(wx * F.col("y")).alias("sxy"),
+    )
+    total = F.col("sw")
+    mx, my = F.try_divide(F.col("sx"), total), F.try_divide(F.col("sy"), total)
+    var_x = F.try_divide(F.col("sxx"), total) - mx * mx
+    var_y = F.try_divide(F.col("syy"), total) - my * my
+    cov = F.try_divide(F.col("sxy"), total) - mx * my
+    degenerate = _zero_var(var_x, mx) | _zero_var(var_y, my) | total.isNull()
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(cov, F.sqrt(var_x * var_y)))
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
+    corr = sums.select("a", "b", F.when(degenerate, F.lit(None).cast("double")).otherwise(clipped).alias("corr"))
+    both = F.array(
+        F.struct(F.col("a").alias("col_x"), F.col("b").alias("col_y")),
+        F.struct(F.col("b").alias("col_x"), F.col("a").alias("col_y")),
+    )
+    mirrored = corr.select(F.explode(F.array_distinct(both)).alias("o"), "corr")
+    return mirrored.select("o.col_x", "o.col_y", "corr")
 
 
 def correlation_matrix(panel: DataFrame) -> DataFrame:
