@@ -6,8 +6,9 @@ Serving a page needs each row's exact position in the month's order; computing t
 with a window over the whole month would put a month in one task, so positions are
 computed in range buckets instead:
 
-1. per month, approximate quantiles of the first order column cut the month into
-   ``buckets`` ranges (a small table: months x buckets);
+1. per month, the row count and the range of the first order column cut the month
+   into equal-width ranges, enough for about ``ROWS_PER_BUCKET`` rows each (a small
+   table: months x buckets);
 2. rows are counted per (month, bucket) and a running sum over that small table
    gives each bucket's first position;
 3. a window per (month, bucket) numbers the rows inside each bucket.
@@ -24,7 +25,8 @@ from civicpanel.functions.calendar import month_range_filter
 
 PAGE_SIZE = 50_000
 REQUEST_PAGE_NAME = "city_service_requests_%d_%d_p%d.csv"
-POSITION_BUCKETS = 64
+# About how many rows one window task numbers when positions are assigned.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def month_counts(df: DataFrame, ts_col: str = "created_date") -> DataFrame:
@@ -54,22 +56,33 @@ def plan_pages(counts: DataFrame, page_size: int = PAGE_SIZE, name_format: str =
 
 
 def ordered_positions(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], buckets: int = POSITION_BUCKETS
+    df: DataFrame, group_cols: list[str], order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``position``: the 1-based rank of each row within its group in ``order_cols``
-    order (rows equal in all order columns get distinct, interchangeable positions)."""
-    first = order_cols[0]
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(first, cuts, 10_000).alias("__bounds")
+    order (rows equal in all order columns get distinct, interchangeable positions).
+
+    The first order column must be numeric. Each group is cut into equal-width ranges
+    of that column, as many as its row count needs for about ``rows_per_bucket`` rows
+    each; the bucket is an order-preserving O(1) expression of the row. Exact positions
+    come from the per-bucket counts, so uneven buckets cost balance, never correctness.
+    """
+    first = F.col(order_cols[0])
+    stats = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(first).alias("__lo"), F.max(first).alias("__hi")
+    ).withColumn("__b", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("bigint"))
+    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
+    offset = (first - F.col("__lo")).cast("double")
+    bucket = F.coalesce(
+        F.least(F.col("__b") - 1, F.floor(offset * F.col("__b") / span)).cast("bigint"), F.lit(-1).cast("bigint")
+    )
+    # stats and starts have one row per group (x bucket); AQE measures them at run time
+    # and broadcasts them when small instead of shuffling the rows
+    with_bucket = df.join(stats, group_cols, "inner").withColumn("__bucket", bucket).drop(
+        "__n", "__lo", "__hi", "__b"
     )
-    bucket = F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(first)))
-    # bounds and starts have one row per group (x bucket); AQE measures them at run
-    # time and broadcasts them when small instead of shuffling the rows
-    with_bucket = df.join(bounds, group_cols, "inner").withColumn("__bucket", bucket).drop("__bounds")
-    sizes = with_bucket.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = with_bucket.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
     running = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("__start", F.coalesce(F.sum("__n").over(running), F.lit(0))).drop("__n")
+    starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(running), F.lit(0))).drop("__size")
     local = Window.partitionBy(*group_cols, "__bucket").orderBy(*order_cols)
     return (
         with_bucket.join(starts, group_cols + ["__bucket"], "inner")

@@ -56,7 +56,7 @@ class MemoryTransport:
 
 def test_positions_match_brute_force(spark):
     df = spark.createDataFrame(_rows(), SCHEMA).withColumn("m", F.month("created_date"))
-    got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], buckets=4)
+    got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], rows_per_bucket=4)
     rows = got.collect()
     for month in (7, 8):
         mine = sorted((r.position, r.unique_key, r.loaded_at) for r in rows if r.m == month)
