@@ -152,3 +152,22 @@ def test_train_and_score(spark, sf_small):
     assert m.rmse >= 0 and (m.r2 is None or m.r2 <= 1)
     line = report.residual_trend_line(scored).first()
     assert line.n == scored.count()
+
+
+def test_train_and_score_row_split(spark, sf_small):
+    run = modeling.fit_and_score(
+        spark, sf_small, spark.conf.get("spark.checkpoint.dir") + "/test-model-rows", row_split=True
+    )
+    scored = run.scored
+    assert scored.columns == modeling.SCORED_COLUMNS
+    feats = counts.feature_rows(
+        modeling.cleaned_requests(spark, sf_small), modeling.cleaned_incidents(spark, sf_small)
+    ).where(F.col("event_day").isNotNull())
+    n, k = feats.count(), scored.count()
+    assert 0.2 * n <= k <= 0.4 * n
+    keys = ["unique_key", "event_day", "area", "closed_date", "complaint_type"]
+    assert scored.select(*keys).exceptAll(feats.select(*keys)).count() == 0
+    cands = run.candidates.collect()
+    assert len(cands) == 50 and sum(r.is_best for r in cands) == 1
+    m = run.metrics.first()
+    assert m.test_rows == k and m.rmse >= 0
