@@ -12,7 +12,7 @@ splits skewed partitions when it stays a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpanel.functions.calendar import day_name, is_weekend, month_of, year_of
@@ -144,3 +144,17 @@ def yearly_totals_row_grain(panel: DataFrame) -> DataFrame:
             F.sum(n).cast("bigint").alias("rows"),
         )
     )
+
+
+def normalised_type(column: str = "complaint_type") -> Column:
+    """Complaint type folded for counting: en dash as '-', blanks trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.col(column), "\u2013", "-")))
+
+
+def complaint_type_daily(requests: DataFrame) -> DataFrame:
+    """Per day, area and folded complaint type: the number of cleaned request rows."""
+    return (
+        requests.where(F.col("event_day").isNotNull())
+        .groupBy("event_day", "area", normalised_type().alias("complaint_type"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )

@@ -118,3 +118,39 @@ def residual_trend_line(scored: DataFrame) -> DataFrame:
     y = F.coalesce(F.col("incident_count"), F.lit(0)).cast("double")
     residual = y - F.col("prediction")
     return scored.agg(*line_fit(residual, y)).select("slope", "intercept", "n")
+
+
+# The portal's placeholder for an unknown closing time.
+SENTINEL_CLOSED = "1900-01-01 00:00:00"
+PERCENTILE_ACCURACY = 10_000
+
+
+def resolution_hours(latest: DataFrame, fill_value: str = "Unknown") -> DataFrame:
+    """Per area and year of creation, how long requests took to close.
+
+    Works on the latest version of each request. ``closed`` counts requests with a usable
+    closing time (not the 1900-01-01 placeholder, not before creation); their hours to
+    close give the mean and approximate median and 90th percentile. ``still_open`` have
+    no closing time and ``unusable`` a placeholder or a closing before creation.
+    """
+    created, closed = F.col("created_date"), F.col("closed_date")
+    sentinel = F.lit(SENTINEL_CLOSED).cast("timestamp_ntz")
+    usable = closed.isNotNull() & (closed != sentinel) & (closed >= created)
+    # wall-clock difference, with no time zone involved
+    hours = F.expr("timestampdiff(MICROSECOND, created_date, closed_date)") / F.lit(3.6e9)
+    rows = latest.where(created.isNotNull()).select(
+        F.coalesce(F.col("borough"), F.lit(fill_value)).alias("area"),
+        F.year(created).alias("year"),
+        F.when(usable, hours).alias("hours"),
+        closed.isNull().alias("open"),
+        (closed.isNotNull() & ~usable).alias("bad"),
+    )
+    return rows.groupBy("area", "year").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("hours").alias("closed"),
+        F.count_if(F.col("open")).alias("still_open"),
+        F.count_if(F.col("bad")).alias("unusable"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile_approx("hours", 0.5, PERCENTILE_ACCURACY).alias("median_hours"),
+        F.percentile_approx("hours", 0.9, PERCENTILE_ACCURACY).alias("p90_hours"),
+    )

@@ -71,3 +71,8 @@ def features_from_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, output_path(spark, base_dir, "cleaned_incidents"), CLEAN_INCIDENT_COLUMNS
     )
     return counts.feature_rows(requests, incidents)
+
+
+def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, borough and folded complaint type: cleaned request rows."""
+    return counts.complaint_type_daily(cleaned_requests(spark, base_dir))

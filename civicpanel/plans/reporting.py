@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpanel.operators import report
+from civicpanel.operators import report, versions
 from civicpanel.plans.panel import daily_panel
+from civicpanel.sources.tables import read_table
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,3 +18,10 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def area_count_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per borough: correlation and least-squares line of daily arrests on daily requests."""
     return report.area_count_correlation(daily_panel(spark, base_dir))
+
+
+def resolution_hours_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per borough and year: hours from creation to closing over the latest version of
+    each request, with open and unusable closings counted apart."""
+    latest = versions.dedupe_latest(read_table(spark, base_dir, "service_requests"))
+    return report.resolution_hours(latest)

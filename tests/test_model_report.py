@@ -6,7 +6,7 @@ from civicpanel.operators import counts, model, report
 from civicpanel.plans import modeling, reporting
 from civicpanel.plans.sqlfiles import load_sql
 
-from helpers import assert_same
+from helpers import assert_same, duck_rows
 
 JOBS = {
     "training_cells": modeling.training_cells,
@@ -171,3 +171,35 @@ def test_train_and_score_row_split(spark, sf_small):
     assert len(cands) == 50 and sum(r.is_best for r in cands) == 1
     m = run.metrics.first()
     assert m.test_rows == k and m.rmse >= 0
+
+
+def test_resolution_hours(spark, odd_dir):
+    got = {(r.area, r.year): r for r in reporting.resolution_hours_by_area(spark, odd_dir).collect()}
+    latest = (
+        "WITH l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY unique_key "
+        "ORDER BY loaded_at DESC) rn FROM service_requests) WHERE rn = 1 AND created_date IS NOT NULL), "
+        "h AS (SELECT coalesce(borough, 'Unknown') AS area, CAST(year(created_date) AS INTEGER) AS year, "
+        "CASE WHEN closed_date IS NOT NULL AND closed_date <> TIMESTAMP '1900-01-01' AND closed_date >= created_date "
+        "THEN date_diff('microsecond', created_date, closed_date) / 3.6e9 END AS hours, "
+        "closed_date IS NULL AS open FROM l) "
+        "SELECT area, year, count(*), count(hours), count(*) FILTER (WHERE open), avg(hours), list(hours) "
+        "FROM h GROUP BY ALL"
+    )
+    want = duck_rows(odd_dir, latest)[1]
+    assert len(want) == len(got)
+    for area, year, n, closed, still_open, mean, hours in want:
+        r = got[(area, year)]
+        assert (r.requests, r.closed, r.still_open) == (n, closed, still_open)
+        assert r.unusable == n - closed - still_open
+        if closed:
+            assert r.mean_hours == pytest.approx(mean, rel=1e-9)
+            values = sorted(h for h in hours if h is not None)
+            for q, v in [(0.5, r.median_hours), (0.9, r.p90_hours)]:
+                rank = sum(1 for h in values if h <= v + 1e-9) / len(values)
+                assert rank >= q - 0.01 and v in values
+
+
+def test_complaint_type_daily(spark, odd_dir):
+    from civicpanel.plans import panel
+
+    assert_same(panel.complaint_type_daily(spark, odd_dir), odd_dir, load_sql("complaint_type_daily"))
