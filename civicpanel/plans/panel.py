@@ -8,6 +8,7 @@ everything after that runs on cell-sized tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpanel.operators import counts
 from civicpanel.plans.cleaning import (
@@ -76,3 +77,11 @@ def features_from_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, borough and folded complaint type: cleaned request rows."""
     return counts.complaint_type_daily(cleaned_requests(spark, base_dir))
+
+
+def feature_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
+    """The first ``rows`` feature rows in a stable order (day, borough, key, then the rest):
+    a quick look at the model's input without scanning it to the driver."""
+    feats = feature_table(spark, base_dir)
+    order = ["event_day", "area", "unique_key", "closed_date", "complaint_type"]
+    return feats.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(rows)

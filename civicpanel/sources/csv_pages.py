@@ -58,9 +58,15 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     return files.mapInPandas(heads, "path string, header string")
 
 
-def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv") -> DataFrame:
+def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv",
+                   infer_types: bool = False) -> DataFrame:
     """All CSV files under ``folder`` as one table with the ``declared`` columns and types,
-    values matched to columns by header name."""
+    values matched to columns by header name.
+
+    With ``infer_types`` each layout's types are inferred from its files (an extra pass
+    over them) and then cast to the declared types; inference can turn text such as ZIP
+    code '00501' into a number, so declared types are the default.
+    """
     groups = file_headers(spark, folder, glob).where(F.col("header").isNotNull()).groupBy("header").agg(
         F.collect_list("path").alias("paths")
     )
@@ -73,18 +79,14 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
     for layout in layouts:
         names = layout.header.split(",")
         schema = T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in names])
-        frame = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(list(layout.paths))
-        )
+        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = reader.option("inferSchema", True) if infer_types else reader.schema(schema)
+        frame = reader.option("mode", "PERMISSIVE").csv(list(layout.paths))
         parts.append(
             frame.select(
                 *[
-                    (F.col(f"`{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+                    (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in names else F.lit(None).cast(f.dataType))
+                    .alias(f.name)
                     for f in declared.fields
                 ]
             )

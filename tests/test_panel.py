@@ -51,3 +51,7 @@ def test_clean_twice_is_same(spark, odd_dir):
     first = spark_rows(cleaning.clean_requests(spark, odd_dir))
     second = spark_rows(cleaning.clean_requests(spark, odd_dir))
     assert first == second
+
+
+def test_feature_preview_matches_sql(spark, odd_dir):
+    assert_same(panel.feature_preview(spark, odd_dir), odd_dir, load_sql("feature_preview"))
