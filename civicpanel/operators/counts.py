@@ -88,7 +88,9 @@ def attach_cell_counts(rows: DataFrame, cells: DataFrame) -> DataFrame:
         F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_SPREAD)),
     ).otherwise(F.lit(0))
     left = rows.withColumn("__spread", spread.cast("int"))
-    right = cells.withColumn("__spread", F.lit(0))
+    # always 0 for cells, written as an expression of the row so that the optimizer
+    # keeps it as a join key instead of folding it into a join condition
+    right = cells.withColumn("__spread", F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(1)).cast("int"))
     return left.join(right, CELL + ["__spread"], "left").drop("__spread")
 
 
