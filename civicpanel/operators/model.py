@@ -175,11 +175,6 @@ def encoder_model(encoding: Encoding, cells: DataFrame) -> PipelineModel:
     return Pipeline(stages=encoding.stages()).fit(cells)
 
 
-def encode(encoding: Encoding, rows: DataFrame) -> DataFrame:
-    """Add ``features`` (vector) to rows with the calendar columns."""
-    return encoder_model(encoding, rows).transform(rows)
-
-
 def regression(fit_intercept: bool = True, reg_param: float = DEFAULT_REG_PARAM,
                elastic_net: float = DEFAULT_ELASTIC_NET, weighted: bool = True) -> LinearRegression:
     """Weighted least squares with standardized penalty, solved from the normal equations
@@ -217,7 +212,8 @@ def candidate_rows() -> list[tuple[bool, float, float]]:
 def cross_validate(encoded_train: DataFrame, parallelism: int = 8, weighted: bool = True):
     """3-fold cross-validation of every candidate over ``encoded_train`` (which carries
     ``features``, ``label``, ``weight`` and an integer ``fold``). Returns the fitted
-    CrossValidatorModel and the candidate table."""
+    CrossValidatorModel (its best model refit on all rows), the candidate grid and each
+    candidate's mean RMSE."""
     lr = regression(weighted=weighted)
     grid = param_grid(lr)
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
@@ -255,11 +251,6 @@ def candidate_table(spark, grid: list[dict], metrics: list[float]) -> DataFrame:
     )
 
 
-def best_params(grid: list[dict], metrics: list[float]) -> dict:
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    return grid[best]
-
-
 def coefficient_table(spark, encoding: Encoding, model) -> DataFrame:
     """One row per feature slot with its coefficient, plus slot -1 for the intercept."""
     names = encoding.slot_names()
@@ -270,8 +261,9 @@ def coefficient_table(spark, encoding: Encoding, model) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, name string, coefficient double")
 
 
-def features_as_array(encoded: DataFrame) -> Column:
-    return vector_to_array(F.col("features"))
+def features_as_array(column: str = "features") -> Column:
+    """The model vector as array<double>, for storage and inspection."""
+    return vector_to_array(F.col(column))
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:

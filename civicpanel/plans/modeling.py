@@ -121,7 +121,7 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = counts.feature_rows(requests, incidents).where(F.col("event_day").isNotNull())
     rows = rows.withColumn("label", F.coalesce(F.col("incident_count"), F.lit(0)).cast("double"))
     encoded = model.encoder_model(encoding, cells).transform(rows)
-    return encoded.select("unique_key", "label", model.features_as_array(encoded).alias("features"))
+    return encoded.select("unique_key", "label", model.features_as_array().alias("features"))
 
 
 def fit_cell_model(spark: SparkSession, base_dir: str) -> DataFrame:

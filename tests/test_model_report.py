@@ -73,7 +73,7 @@ def test_cell_model_matches_numpy_ridge(spark, sf_small):
     encoding = model.learn_encoding(cells)
     encoded = model.encoder_model(encoding, cells).transform(cells)
     fitted = model.regression().fit(encoded)
-    rows = encoded.select(model.features_as_array(encoded).alias("x"), "label", "weight").collect()
+    rows = encoded.select(model.features_as_array().alias("x"), "label", "weight").collect()
     X = np.array([r.x for r in rows])
     y = np.array([r.label for r in rows])
     w = np.array([r.weight for r in rows])
@@ -126,7 +126,7 @@ def test_unseen_value_encodes_as_zeros(spark):
     assert encoding.area == ["A", "B"]
     fresh = cells.withColumn("area", F.lit("Z"))
     out = model.encoder_model(encoding, cells).transform(fresh)
-    block = model.features_as_array(out)
+    block = model.features_as_array()
     first = out.select(block.alias("f")).first().f
     assert first[:2] == [0.0, 0.0]
 
