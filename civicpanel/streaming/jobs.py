@@ -158,7 +158,48 @@ def upsert_stream(spark: SparkSession, landed_source: str, records_source: str,
     return _finish(writer, available_now)
 
 
-def read_current_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current-state table: the newest version of each request over the change log."""
-    changes = read_batches(spark, out)
-    return versions.current_state(changes)
+SNAPSHOT_COLUMN = "through_batch"
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot folder (if any) and the last batch id it covers."""
+    if not snapshots:
+        return None, -1
+    try:
+        all_versions = spark.read.parquet(snapshots)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None, -1
+        raise
+    newest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if newest is None:
+        return None, -1
+    return all_versions.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN), int(newest)
+
+
+def _merged_candidates(spark: SparkSession, out: str, snapshots: str | None) -> tuple[DataFrame, int]:
+    snapshot, covered = _latest_snapshot(spark, snapshots)
+    changes = spark.read.parquet(out)
+    newest_batch = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    later = changes.where(F.col(BATCH_COLUMN) > covered).drop(BATCH_COLUMN)
+    merged = later if snapshot is None else snapshot.unionByName(later)
+    return merged, -1 if newest_batch is None else int(newest_batch)
+
+
+def read_current_state(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    """The current-state table: the newest version of each request, from the newest
+    snapshot (if ``snapshots`` holds one) and the change-log batches after it."""
+    merged, _ = _merged_candidates(spark, out, snapshots)
+    return versions.current_state(merged)
+
+
+def compact_current_state(spark: SparkSession, out: str, snapshots: str) -> int:
+    """Fold the change log into a new snapshot of the current state, so later reads
+    merge the snapshot with only the batches written after it. Returns the last batch
+    id the snapshot covers. Earlier snapshots and batches are left in place."""
+    merged, newest_batch = _merged_candidates(spark, out, snapshots)
+    if newest_batch < 0:
+        return -1
+    state = versions.current_state(merged, keep_rank=True)
+    write_parquet(state, f"{snapshots}/{SNAPSHOT_COLUMN}={newest_batch}")
+    return newest_batch
