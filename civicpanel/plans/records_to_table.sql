@@ -15,7 +15,7 @@ WITH parsed AS (
            body ->> 'open_data_channel_type' AS open_data_channel_type,
            TRY_CAST(body -> 'location' ->> 'latitude' AS DOUBLE) AS latitude,
            TRY_CAST(body -> 'location' ->> 'longitude' AS DOUBLE) AS longitude
-    FROM api_records
-    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    FROM (SELECT fetch_id, fetched_at, CASE WHEN json_valid(body) THEN body END AS body FROM api_records)
+    WHERE json_type(body) = 'OBJECT'
 )
 SELECT * FROM parsed
