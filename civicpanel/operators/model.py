@@ -56,9 +56,17 @@ INDEXED = {"area": "area_index", "day_name": "day_index", "year": "year_index",
 NUMERIC_FEATURES = ["is_weekend", "request_count"]
 
 
-def training_cells(panel: DataFrame) -> DataFrame:
+def training_cells(panel: DataFrame, missing_label: str = "zero") -> DataFrame:
     """One weighted training row per panel cell: calendar features, request count,
-    label (arrests, null as 0) and weight (the number of request rows it stands for)."""
+    label (arrests) and weight (the number of request rows it stands for).
+
+    A cell with no arrests has label 0 with ``missing_label="zero"``; with ``"drop"`` it
+    is left out of training instead.
+    """
+    if missing_label not in ("zero", "drop"):
+        raise ValueError("missing_label must be 'zero' or 'drop'")
+    if missing_label == "drop":
+        panel = panel.where(F.col("incident_count").isNotNull())
     return panel.select(
         "event_day",
         "area",

@@ -45,3 +45,15 @@ def test_conform_incidents_fills_after_recode(spark):
     assert (str(out[1].event_day), out[1].area, out[1].pd_desc) == ("2009-05-01", "STATEN ISLAND", "Unknown")
     assert (out[2].event_day, out[2].area, out[2].pd_desc) == (None, "Unknown", "(null)")
     assert out[3].area == "k"
+
+
+def test_training_cells_missing_label(spark):
+    from civicpanel.operators.model import training_cells
+
+    panel = spark.createDataFrame(
+        [(dt.date(2021, 1, 4), "A", 3, 2), (dt.date(2021, 1, 5), "A", 1, None)],
+        "event_day date, area string, request_count bigint, incident_count bigint",
+    )
+    zero = {r.event_day.day: (r.label, r.weight) for r in training_cells(panel).collect()}
+    assert zero == {4: (2.0, 3.0), 5: (0.0, 1.0)}
+    assert [r.event_day.day for r in training_cells(panel, "drop").collect()] == [4]
