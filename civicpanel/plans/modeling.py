@@ -11,8 +11,11 @@ every fit reads a short lineage.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
+import pyarrow.fs as pafs
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,9 +217,60 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
     return TrainingRun(stored, spark.read.parquet(f"{out}/candidates"), spark.read.parquet(f"{out}/metrics"))
 
 
+MODEL_INPUTS = ["service_requests", "arrests"]
+FINGERPRINT_FILE = "_inputs.json"
+
+
+def _uri(path: str) -> str:
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path if "://" in path else f"file://{path}"
+
+
+def input_fingerprint(base_dir: str) -> list:
+    """Sizes and modification times of the files of the model's input tables."""
+    prints = []
+    for table in MODEL_INPUTS:
+        fs, root = pafs.FileSystem.from_uri(_uri(f"{base_dir.rstrip('/')}/{table}.parquet"))
+        info = fs.get_file_info(root)
+        infos = fs.get_file_info(pafs.FileSelector(root, recursive=True)) if info.type == pafs.FileType.Directory else [info]
+        prints += sorted(
+            [i.path, i.size, i.mtime_ns] for i in infos if i.type == pafs.FileType.File
+        )
+    return prints
+
+
+def _read_fingerprint(out: str):
+    fs, root = pafs.FileSystem.from_uri(_uri(out))
+    try:
+        with fs.open_input_stream(f"{root}/{FINGERPRINT_FILE}") as stream:
+            return json.loads(stream.read().decode())
+    except (FileNotFoundError, OSError):
+        return None
+
+
+def _write_fingerprint(out: str, prints: list) -> None:
+    fs, root = pafs.FileSystem.from_uri(_uri(out))
+    with fs.open_output_stream(f"{root}/{FINGERPRINT_FILE}") as stream:
+        stream.write(json.dumps(prints).encode())
+
+
 def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out requests scored by the best of 50 candidates (cells split 70/30)."""
-    return fit_and_score(spark, base_dir, output_path(spark, base_dir, "model_cells")).scored
+    out = output_path(spark, base_dir, "model_cells")
+    prints = input_fingerprint(base_dir)
+    run = fit_and_score(spark, base_dir, out)
+    _write_fingerprint(out, prints)
+    return run.scored
+
+
+def scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scored held-out rows written by ``train_and_score`` for these inputs, training
+    first when there are none or the input files changed since."""
+    out = output_path(spark, base_dir, "model_cells")
+    if _read_fingerprint(out) == input_fingerprint(base_dir):
+        return spark.read.parquet(f"{out}/scored")
+    return train_and_score(spark, base_dir)
 
 
 def train_and_score_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,9 +280,9 @@ def train_and_score_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSE and R^2 of the chosen model on held-out requests, from the written scores."""
-    return train_and_score(spark, base_dir).transform(model.holdout_metrics)
+    return scored_rows(spark, base_dir).transform(model.holdout_metrics)
 
 
 def residual_trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares line of actual arrests on residual over held-out scored rows."""
-    return report.residual_trend_line(train_and_score(spark, base_dir))
+    return report.residual_trend_line(scored_rows(spark, base_dir))

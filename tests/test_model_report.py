@@ -203,3 +203,16 @@ def test_complaint_type_daily(spark, odd_dir):
     from civicpanel.plans import panel
 
     assert_same(panel.complaint_type_daily(spark, odd_dir), odd_dir, load_sql("complaint_type_daily"))
+
+
+def test_metrics_reuse_scores_only_for_unchanged_inputs(spark, sf_small, scratch):
+    import shutil
+
+    for name in ["service_requests", "arrests", "api_records", "landing_files", "borough_codes"]:
+        shutil.copy(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    before = modeling.input_fingerprint(scratch)
+    metrics = modeling.holdout_metrics(spark, scratch).first()
+    again = model.holdout_metrics(modeling.scored_rows(spark, scratch)).first()
+    assert metrics.rmse == pytest.approx(again.rmse) and metrics.test_rows == again.test_rows
+    spark.read.parquet(f"{sf_small}/arrests.parquet").limit(10).toPandas().to_parquet(f"{scratch}/arrests.parquet")
+    assert modeling.input_fingerprint(scratch) != before
