@@ -214,5 +214,7 @@ def test_metrics_reuse_scores_only_for_unchanged_inputs(spark, sf_small, scratch
     metrics = modeling.holdout_metrics(spark, scratch).first()
     again = model.holdout_metrics(modeling.scored_rows(spark, scratch)).first()
     assert metrics.rmse == pytest.approx(again.rmse) and metrics.test_rows == again.test_rows
+    cands = modeling.cross_validate(spark, scratch).collect()
+    assert len(cands) == 50 and sum(r.is_best for r in cands) == 1
     spark.read.parquet(f"{sf_small}/arrests.parquet").limit(10).toPandas().to_parquet(f"{scratch}/arrests.parquet")
     assert modeling.input_fingerprint(scratch) != before
