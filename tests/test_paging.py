@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import sys
 
 import pyarrow as pa
@@ -76,11 +77,30 @@ def test_page_plan_edges(spark):
     }
 
 
+def _page_files(folder):
+    found = {}
+    for root, _, files in os.walk(folder):
+        if "/_" in root:
+            continue
+        for name in files:
+            if name.endswith(".csv"):
+                found[name] = os.stat(os.path.join(root, name)).st_mtime_ns
+    return found
+
+
+def test_page_runs_spread_pages_and_skip_empty_months():
+    runs = paged.page_runs([(2020, 1, 0), (2020, 2, 23), (2020, 3, 5)], page_size=5, max_partitions=3)
+    assert [(r.month, r.first, r.last) for r in runs] == [(2, 1, 2), (2, 3, 4), (2, 5, 5), (3, 1, 1)]
+
+
 def test_landing_round_trip_with_small_pages(spark, scratch):
     transport = MemoryTransport(_rows())
-    written = paged.land_monthly(spark, transport, SCHEMA, f"{scratch}/landing", [2016], page_size=5)
-    assert written == 5 + 1
-    assert paged.land_monthly(spark, transport, SCHEMA, f"{scratch}/landing", [2016], page_size=5) == 0
+    planned = paged.land_monthly(spark, transport, SCHEMA, f"{scratch}/landing", [2016], page_size=5)
+    assert planned == 5 + 1
+    files = _page_files(f"{scratch}/landing")
+    assert len(files) == 6
+    paged.land_monthly(spark, transport, SCHEMA, f"{scratch}/landing", [2016], page_size=5)
+    assert _page_files(f"{scratch}/landing") == files
     back = paged.read_landing(spark, f"{scratch}/landing", SCHEMA).collect()
     assert sorted((r.unique_key, r.loaded_at, r.note) for r in back) == sorted((r[0], r[2], r[3]) for r in _rows())
     july = sorted((r.page, r.unique_key, r.loaded_at) for r in back if r.month == 7)
