@@ -186,13 +186,13 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
                   parallelism: int = 16) -> TrainingRun:
     """Clean, build cells, split, tune, refit, score held-out requests and evaluate.
 
-    Writes ``scored`` (held-out rows with predictions), ``candidates`` (mean RMSE per
-    candidate) and ``metrics`` (RMSE, R^2) under ``out``.
+    Writes the cleaned tables, ``scored`` (held-out rows with predictions),
+    ``candidates`` (mean RMSE per candidate) and ``metrics`` (RMSE, R^2) under ``out``.
     """
-    clean_requests(spark, base_dir)
-    clean_incidents(spark, base_dir)
-    requests = read_by_month(spark, output_path(spark, base_dir, "cleaned_requests"), CLEAN_REQUEST_COLUMNS)
-    incidents = read_by_month(spark, output_path(spark, base_dir, "cleaned_incidents"), CLEAN_INCIDENT_COLUMNS)
+    clean_requests(spark, base_dir, f"{out}/cleaned_requests")
+    clean_incidents(spark, base_dir, f"{out}/cleaned_incidents")
+    requests = read_by_month(spark, f"{out}/cleaned_requests", CLEAN_REQUEST_COLUMNS)
+    incidents = read_by_month(spark, f"{out}/cleaned_incidents", CLEAN_INCIDENT_COLUMNS)
 
     if row_split:
         rows = _checkpointed(counts.feature_rows(requests, incidents).where(F.col("event_day").isNotNull()))

@@ -55,22 +55,22 @@ def yearly_totals_row_grain(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.yearly_totals_row_grain(daily_panel(spark, base_dir))
 
 
-def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Every cleaned request with calendar features and its cell's two counts.
 
-    Runs both cleaning jobs and builds the features from the stored cleaned tables.
+    Runs both cleaning jobs into ``out`` (a folder of this job's own under the shared
+    folder by default) and builds the features from the stored cleaned tables.
     """
-    clean_requests(spark, base_dir)
-    clean_incidents(spark, base_dir)
-    return features_from_cleaned(spark, base_dir)
+    folder = out or output_path(spark, base_dir, "feature_table")
+    clean_requests(spark, base_dir, f"{folder}/cleaned_requests")
+    clean_incidents(spark, base_dir, f"{folder}/cleaned_incidents")
+    return features_from_cleaned(spark, folder)
 
 
-def features_from_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows from the cleaned tables already stored for ``base_dir``."""
-    requests = read_by_month(spark, output_path(spark, base_dir, "cleaned_requests"), CLEAN_REQUEST_COLUMNS)
-    incidents = read_by_month(
-        spark, output_path(spark, base_dir, "cleaned_incidents"), CLEAN_INCIDENT_COLUMNS
-    )
+def features_from_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows from the cleaned tables stored under ``folder``."""
+    requests = read_by_month(spark, f"{folder}/cleaned_requests", CLEAN_REQUEST_COLUMNS)
+    incidents = read_by_month(spark, f"{folder}/cleaned_incidents", CLEAN_INCIDENT_COLUMNS)
     return counts.feature_rows(requests, incidents)
 
 
@@ -82,6 +82,6 @@ def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` feature rows in a stable order (day, borough, key, then the rest):
     a quick look at the model's input without scanning it to the driver."""
-    feats = feature_table(spark, base_dir)
+    feats = feature_table(spark, base_dir, output_path(spark, base_dir, "feature_preview"))
     order = ["event_day", "area", "unique_key", "closed_date", "complaint_type"]
     return feats.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(rows)
