@@ -1,12 +1,11 @@
 """Modelling jobs: training cells, encodings, model fits, cross-validation and scoring.
 
-The end-to-end job (``train_and_score``) follows the original pipeline -- clean both
-feeds to Parquet, build features, split, tune 50 penalised linear models by 3-fold
-cross-validation, refit the best, score held-out requests and evaluate -- with these
-changes for scale and correctness: training runs on weighted (day, area) cells, the
-split and folds keep whole cells together, the full 50-candidate grid is searched, and
-the encoded training table is checkpointed to shared storage before the search so that
-every fit reads a short lineage.
+The end-to-end job (``train_and_score``) cleans both feeds to Parquet, builds features,
+splits, tunes 50 penalised linear models by 3-fold cross-validation, refits the best,
+scores held-out requests and evaluates. Training runs on weighted (day, area) cells,
+the split and folds keep whole cells together, and the encoded training table is
+checkpointed to shared storage before the search so that every fit reads a short
+lineage.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from civicpanel.plans.cleaning import (
     cleaned_incidents,
     cleaned_requests,
 )
+from civicpanel.sources.files import filesystem
 from civicpanel.sources.sinks import read_by_month, write_parquet
 
 SCORED_COLUMNS = [
@@ -227,17 +227,11 @@ MODEL_INPUTS = ["service_requests", "arrests"]
 FINGERPRINT_FILE = "_inputs.json"
 
 
-def _uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path if "://" in path else f"file://{path}"
-
-
 def input_fingerprint(base_dir: str) -> list:
     """Sizes and modification times of the files of the model's input tables."""
     prints = []
     for table in MODEL_INPUTS:
-        fs, root = pafs.FileSystem.from_uri(_uri(f"{base_dir.rstrip('/')}/{table}.parquet"))
+        fs, root = filesystem(f"{base_dir.rstrip('/')}/{table}.parquet")
         info = fs.get_file_info(root)
         infos = fs.get_file_info(pafs.FileSelector(root, recursive=True)) if info.type == pafs.FileType.Directory else [info]
         prints += sorted(
@@ -247,7 +241,7 @@ def input_fingerprint(base_dir: str) -> list:
 
 
 def _read_fingerprint(out: str):
-    fs, root = pafs.FileSystem.from_uri(_uri(out))
+    fs, root = filesystem(out)
     try:
         with fs.open_input_stream(f"{root}/{FINGERPRINT_FILE}") as stream:
             return json.loads(stream.read().decode())
@@ -256,7 +250,7 @@ def _read_fingerprint(out: str):
 
 
 def _write_fingerprint(out: str, prints: list) -> None:
-    fs, root = pafs.FileSystem.from_uri(_uri(out))
+    fs, root = filesystem(out)
     with fs.open_output_stream(f"{root}/{FINGERPRINT_FILE}") as stream:
         stream.write(json.dumps(prints).encode())
 

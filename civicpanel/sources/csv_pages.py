@@ -14,24 +14,18 @@ silently puts values in the wrong columns when layouts drift. Instead:
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicpanel.sources.files import filesystem
+
 HEADER_READ_BYTES = 1 << 16
 MAX_LAYOUTS = 10_000
 
 
-def arrow_uri(path: str) -> str:
-    """A path as Spark lists it ('file:/x', 'hdfs://...', '/x') as a URI pyarrow opens."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path if "://" in path else f"file://{path}"
-
-
 def _first_line(path: str) -> str | None:
-    fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
+    fs, inner = filesystem(path)
     with fs.open_input_stream(inner) as stream:
         head = stream.read(HEADER_READ_BYTES)
     if not head:
