@@ -7,6 +7,8 @@ earlier version. Running a job twice gives the same table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,15 @@ def clean_incidents(spark: SparkSession, base_dir: str, out: str | None = None)
     return read_by_month(spark, path, CLEAN_INCIDENT_COLUMNS)
 
 
+def clean_both(spark: SparkSession, base_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write both cleaned tables under ``folder`` as two concurrent Spark jobs (they are
+    independent) and return them as read back."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        req = pool.submit(clean_requests, spark, base_dir, f"{folder}/cleaned_requests")
+        inc = pool.submit(clean_incidents, spark, base_dir, f"{folder}/cleaned_incidents")
+        return req.result(), inc.result()
+
+
 def refresh_request_month(
     spark: SparkSession,
     base_dir: str,

@@ -21,16 +21,9 @@ from pyspark.sql import functions as F
 
 from civicpanel.config import output_path, shared_dir
 from civicpanel.operators import counts, model, report
-from civicpanel.plans.cleaning import (
-    CLEAN_INCIDENT_COLUMNS,
-    CLEAN_REQUEST_COLUMNS,
-    clean_incidents,
-    clean_requests,
-    cleaned_incidents,
-    cleaned_requests,
-)
+from civicpanel.plans.cleaning import clean_both, cleaned_incidents, cleaned_requests
 from civicpanel.sources.files import filesystem
-from civicpanel.sources.sinks import read_by_month, write_parquet
+from civicpanel.sources.sinks import write_parquet
 
 SCORED_COLUMNS = [
     "event_day", "area", "unique_key", "closed_date", "complaint_type", "day_name", "is_weekend",
@@ -189,10 +182,7 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
     Writes the cleaned tables, ``scored`` (held-out rows with predictions),
     ``candidates`` (mean RMSE per candidate) and ``metrics`` (RMSE, R^2) under ``out``.
     """
-    clean_requests(spark, base_dir, f"{out}/cleaned_requests")
-    clean_incidents(spark, base_dir, f"{out}/cleaned_incidents")
-    requests = read_by_month(spark, f"{out}/cleaned_requests", CLEAN_REQUEST_COLUMNS)
-    incidents = read_by_month(spark, f"{out}/cleaned_incidents", CLEAN_INCIDENT_COLUMNS)
+    requests, incidents = clean_both(spark, base_dir, out)
 
     if row_split:
         rows = _checkpointed(counts.feature_rows(requests, incidents).where(F.col("event_day").isNotNull()))

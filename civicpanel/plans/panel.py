@@ -14,8 +14,7 @@ from civicpanel.operators import counts
 from civicpanel.plans.cleaning import (
     CLEAN_INCIDENT_COLUMNS,
     CLEAN_REQUEST_COLUMNS,
-    clean_incidents,
-    clean_requests,
+    clean_both,
     cleaned_incidents,
     cleaned_requests,
 )
@@ -62,8 +61,7 @@ def feature_table(spark: SparkSession, base_dir: str, out: str | None = None) ->
     folder by default) and builds the features from the stored cleaned tables.
     """
     folder = out or output_path(spark, base_dir, "feature_table")
-    clean_requests(spark, base_dir, f"{folder}/cleaned_requests")
-    clean_incidents(spark, base_dir, f"{folder}/cleaned_incidents")
+    clean_both(spark, base_dir, folder)
     return features_from_cleaned(spark, folder)
 
 
