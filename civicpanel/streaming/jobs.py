@@ -21,6 +21,7 @@ running and the returned query can be stopped at any time.
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,7 @@ from civicpanel.operators import versions
 from civicpanel.operators.clean import conform_incidents, conform_requests
 from civicpanel.operators.counts import add_calendar
 from civicpanel.sources import records
+from civicpanel.sources.files import filesystem
 from civicpanel.sources.sinks import write_parquet
 from civicpanel.sources.tables import SCHEMAS
 
@@ -165,12 +167,11 @@ def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFr
     """The newest snapshot folder (if any) and the last batch id it covers."""
     if not snapshots:
         return None, -1
-    try:
-        all_versions = spark.read.parquet(snapshots)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None, -1
-        raise
+    fs, root = filesystem(snapshots)
+    listed = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    if not any(i.type == pafs.FileType.Directory and i.base_name.startswith(f"{SNAPSHOT_COLUMN}=") for i in listed):
+        return None, -1
+    all_versions = spark.read.parquet(snapshots)
     newest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if newest is None:
         return None, -1
