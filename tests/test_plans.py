@@ -20,3 +20,18 @@ def test_month_slice_pushes_the_month_into_the_scan(spark, sf_small):
     scans = plan.count("FileScan parquet")
     assert scans >= 1
     assert plan.count("PushedFilters: [IsNotNull(created_date), GreaterThanOrEqual(created_date") == scans
+
+
+def test_null_day_spread_stays_a_shuffle_key(spark, odd_dir):
+    from civicpanel.operators import counts
+    from civicpanel.plans.cleaning import cleaned_incidents, cleaned_requests
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = counts.feature_rows(cleaned_requests(spark, odd_dir), cleaned_incidents(spark, odd_dir))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(event_day#\d+, area#\d+, __spread#\d+", plan)
