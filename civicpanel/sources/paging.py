@@ -4,16 +4,16 @@ A remote dataset is read month by month in pages of at most ``PAGE_SIZE`` rows i
 stable order. Planning pages needs only a count per month (one partial aggregation).
 Serving a page needs each row's exact position in the month's order; computing that
 with a window over the whole month would put a month in one task, so positions are
-computed in range buckets instead:
+computed over evenly sized ranges instead:
 
-1. per month, the row count and the range of the first order column cut the month
-   into equal-width ranges, enough for about ``ROWS_PER_BUCKET`` rows each (a small
-   table: months x buckets);
-2. rows are counted per (month, bucket) and a running sum over that small table
-   gives each bucket's first position;
-3. a window per (month, bucket) numbers the rows inside each bucket.
+1. rows are range-partitioned by (month, order columns, a unique row id) -- Spark
+   samples the boundaries, so the ranges are even however skewed the months or keys
+   are -- and checkpointed so the ranges stay fixed;
+2. rows are counted per (month, range) and a running sum over that small table gives
+   each range's first position;
+3. a window per (month, range) numbers the rows inside each range.
 
-Every step is distributed; the only tables joined back are the small per-bucket ones.
+Every step is distributed; the only table joined back is the small per-range one.
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpanel.config import shared_dir
 from civicpanel.functions.calendar import month_range_filter
 
 PAGE_SIZE = 50_000
 REQUEST_PAGE_NAME = "city_service_requests_%d_%d_p%d.csv"
-# About how many rows one window task numbers when positions are assigned.
-ROWS_PER_BUCKET = 1_000_000
 
 
 def month_counts(df: DataFrame, ts_col: str = "created_date") -> DataFrame:
@@ -56,41 +55,42 @@ def plan_pages(counts: DataFrame, page_size: int = PAGE_SIZE, name_format: str =
 
 
 def ordered_positions(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None
 ) -> DataFrame:
     """Add ``position``: the 1-based rank of each row within its group in ``order_cols``
     order (rows equal in all order columns get distinct, interchangeable positions).
 
-    The first order column must be numeric. Each group is cut into equal-width ranges
-    of that column, as many as its row count needs for about ``rows_per_bucket`` rows
-    each; the bucket is an order-preserving O(1) expression of the row. Exact positions
-    come from the per-bucket counts, so uneven buckets cost balance, never correctness.
+    Rows are tagged with a unique id, range-partitioned by (group, order columns, id)
+    into ``partitions`` contiguous, evenly sized ranges and checkpointed so the ranges
+    stay fixed. Each range is then numbered by its own task and offset by the rows of
+    the ranges before it in the same group (a running sum over one row per range). The
+    id breaks ties, so even a group of identical copies holding a large share of the
+    rows is spread over many ranges.
     """
-    first = F.col(order_cols[0])
-    stats = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(first).alias("__lo"), F.max(first).alias("__hi")
-    ).withColumn("__b", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("bigint"))
-    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
-    offset = (first - F.col("__lo")).cast("double")
-    bucket = F.coalesce(
-        F.least(F.col("__b") - 1, F.floor(offset * F.col("__b") / span)).cast("bigint"), F.lit(-1).cast("bigint")
+    shared_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn("__row", F.monotonically_increasing_id())
+    ranged = tagged.repartitionByRange(n, *group_cols, *order_cols, "__row").withColumn(
+        "__range", F.spark_partition_id()
     )
-    # stats and starts have one row per group (x bucket); AQE measures them at run time
-    # and broadcasts them when small instead of shuffling the rows
-    with_bucket = df.join(stats, group_cols, "inner").withColumn("__bucket", bucket).drop(
-        "__n", "__lo", "__hi", "__b"
-    )
-    sizes = with_bucket.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    running = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(running), F.lit(0))).drop("__size")
-    local = Window.partitionBy(*group_cols, "__bucket").orderBy(*order_cols)
+    ranged = ranged.checkpoint(eager=True)
+    sizes = ranged.groupBy(*group_cols, "__range").agg(F.count(F.lit(1)).alias("__size"))
+    # one row per (group, range): a small table, numbered with a window per group
+    before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
+    local = Window.partitionBy(*group_cols, "__range").orderBy(*order_cols, "__row")
     return (
-        with_bucket.join(starts, group_cols + ["__bucket"], "inner")
+        ranged.join(starts, [*group_cols, "__range"], "inner")
         .withColumn("position", (F.col("__start") + F.row_number().over(local)).cast("bigint"))
-        .drop("__bucket", "__start")
+        .drop("__row", "__range", "__start")
     )
 
 
+def month_rows(df: DataFrame, year: int, month: int, ts_col: str = "created_date") -> DataFrame:
+    """Rows whose ``ts_col`` falls in one calendar month (a range the scan can push down)."""
+    return df.where(month_range_filter(ts_col, year, month))
+
+
 def page_slice(
     df: DataFrame,
     year: int,
@@ -102,7 +102,7 @@ def page_slice(
 ) -> DataFrame:
     """Rows of one month at positions ``page_offset + 1 .. page_offset + limit`` in
     ``order_cols`` order, with their ``position``. The month filter reaches the scan."""
-    month_rows = df.where(month_range_filter(ts_col, year, month)).withColumn("__m", F.lit(1))
-    ranked = ordered_positions(month_rows, ["__m"], list(order_cols)).drop("__m")
+    rows = month_rows(df, year, month, ts_col).withColumn("__m", F.lit(1))
+    ranked = ordered_positions(rows, ["__m"], list(order_cols)).drop("__m")
     pos = F.col("position")
     return ranked.where((pos > page_offset) & (pos <= page_offset + limit))

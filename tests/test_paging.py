@@ -57,7 +57,7 @@ class MemoryTransport:
 
 def test_positions_match_brute_force(spark):
     df = spark.createDataFrame(_rows(), SCHEMA).withColumn("m", F.month("created_date"))
-    got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], rows_per_bucket=4)
+    got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], partitions=4)
     rows = got.collect()
     for month in (7, 8):
         mine = sorted((r.position, r.unique_key, r.loaded_at) for r in rows if r.m == month)
@@ -108,3 +108,13 @@ def test_landing_round_trip_with_small_pages(spark, scratch):
     for i, (k, t) in enumerate(ordered):
         page = [p for p, kk, tt in july if (kk, tt) == (k, t)][0]
         assert page == i // 5 + 1
+
+
+def test_positions_spread_a_hot_group_of_copies(spark):
+    # made-up month: one request copied 60 times next to 12 other requests
+    hot = [(7, dt.datetime(2016, 7, 3), dt.datetime(2016, 7, 4), "copy")] * 60
+    rest = [(100 + i, dt.datetime(2016, 7, 5), dt.datetime(2016, 7, 6), "x") for i in range(12)]
+    df = spark.createDataFrame(hot + rest, SCHEMA).repartition(3).withColumn("m", F.lit(7))
+    got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], partitions=6).collect()
+    assert sorted(r.position for r in got) == list(range(1, 73))
+    assert sorted(r.position for r in got if r.unique_key == 7) == list(range(1, 61))

@@ -1,6 +1,6 @@
 import re
 
-from civicpanel.plans import landing, panel
+from civicpanel.plans import panel
 
 
 def _plan(df) -> str:
@@ -16,7 +16,10 @@ def test_panel_scans_read_only_needed_columns(spark, sf_small):
 
 
 def test_month_slice_pushes_the_month_into_the_scan(spark, sf_small):
-    plan = _plan(landing.page_slice(spark, sf_small, 2016, 7))
+    from civicpanel.sources.paging import month_rows
+    from civicpanel.sources.tables import read_table
+
+    plan = _plan(month_rows(read_table(spark, sf_small, "service_requests"), 2016, 7))
     scans = plan.count("FileScan parquet")
     assert scans >= 1
     assert plan.count("PushedFilters: [IsNotNull(created_date), GreaterThanOrEqual(created_date") == scans
