@@ -79,7 +79,8 @@ def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` feature rows in a stable order (day, borough, key, then the rest):
-    a quick look at the model's input without scanning it to the driver."""
-    feats = feature_table(spark, base_dir, output_path(spark, base_dir, "feature_preview"))
+    a quick look at the model's input, computed as a top-k on the fly (each task keeps
+    its best ``rows``; nothing is written and nothing else reaches the driver)."""
+    feats = counts.feature_rows(cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir))
     order = ["event_day", "area", "unique_key", "closed_date", "complaint_type"]
     return feats.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(rows)
