@@ -160,3 +160,28 @@ def complaint_type_daily(requests: DataFrame) -> DataFrame:
         .groupBy("event_day", "area", normalised_type().alias("complaint_type"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+def lagged_panel(requests: DataFrame, incidents: DataFrame, window_days: int = 7) -> DataFrame:
+    """The daily panel with each cell's arrest history: arrests in the same area on the
+    previous calendar day and over the ``window_days`` days before (0 when none).
+
+    Works on cell-sized tables only: every arrest cell is shifted forward by 1..N days
+    (N rows per cell) and summed per target cell, then joined to the panel.
+    """
+    panel = daily_panel(requests, incidents)
+    inc = count_cells(incidents, "n")
+    lags = F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("lag")
+    shifted = inc.select("area", "n", F.col("event_day").alias("__day"), lags).withColumn(
+        "event_day", F.date_add(F.col("__day"), F.col("lag"))
+    )
+    history = shifted.groupBy("event_day", "area").agg(
+        F.sum(F.when(F.col("lag") == 1, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("incidents_prev_day"),
+        F.sum("n").cast("bigint").alias("incidents_prev_week"),
+    )
+    joined = panel.join(history, CELL, "left")
+    return joined.select(
+        *panel.columns,
+        F.coalesce(F.col("incidents_prev_day"), F.lit(0)).cast("bigint").alias("incidents_prev_day"),
+        F.coalesce(F.col("incidents_prev_week"), F.lit(0)).cast("bigint").alias("incidents_prev_week"),
+    )

@@ -84,3 +84,8 @@ def feature_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataF
     feats = counts.feature_rows(cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir))
     order = ["event_day", "area", "unique_key", "closed_date", "complaint_type"]
     return feats.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(rows)
+
+
+def lagged_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily panel with each borough's arrests on the previous day and previous week."""
+    return counts.lagged_panel(cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir))

@@ -55,3 +55,7 @@ def test_clean_twice_is_same(spark, odd_dir):
 
 def test_feature_preview_matches_sql(spark, odd_dir):
     assert_same(panel.feature_preview(spark, odd_dir), odd_dir, load_sql("feature_preview"))
+
+
+def test_lagged_panel_matches_sql(spark, odd_dir):
+    assert_same(panel.lagged_panel(spark, odd_dir), odd_dir, load_sql("lagged_panel"))
