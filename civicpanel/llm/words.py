@@ -43,6 +43,12 @@ def space_table() -> np.ndarray:
     return table
 
 
+def lowered(text: str) -> str:
+    """Lower case with every character still at its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join([c.lower()[0] for c in text])
+
+
 def split_words(texts: list[str], inside: np.ndarray, prefix: int | None = None) -> Words:
     """Words are runs of characters that ``inside`` marks (and all rarer characters).
 
