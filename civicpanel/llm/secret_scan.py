@@ -25,6 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]{16,})*={0,2}")
+REDACTED = "[secret removed]"
 KINDS = ["assign", "access", "hex", "signed_token", "encoded_key"]
 PUBLIC_KEY_PREFIXES = (b"\x00\x00\x00\x07ssh-", b"\x00\x00\x00\x13ecdsa-", b"openssh-key-v1\x00")
 
@@ -108,6 +109,26 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).mapInPandas(scan, "doc_id long, found array<struct<start:int,end:int,kind:string>>")
 
 
+def redacted(text: str, mark: str = REDACTED) -> str:
+    """``text`` with every secret, overlapping ones together, replaced by ``mark``."""
+    out, done = [], 0
+    for start, end, _ in find_secrets(text):
+        if start >= done:
+            out += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*out, text[done:]])
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with secrets in ``text`` replaced; null texts stay null, other columns as they are."""
+
+    def redact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[None if t is None else redacted(t) for t in batch["text"]])
+
+    return docs.mapInPandas(redact, docs.schema)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of secrets per document, the plain kinds also as a digest."""
 

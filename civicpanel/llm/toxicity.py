@@ -153,6 +153,19 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below 0.5."""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        letters = letter_table()
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for c in chunks(texts):
+                yield batch.iloc[c][score_texts(texts[c], model, letters)[0] < 0.5]
+
+    return docs.mapInPandas(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents, by a model fit on the labelled ones."""
     docs = read_table(spark, folder, "documents")
