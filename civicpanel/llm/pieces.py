@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.llm.common import keyed_texts, read_table
+from civicpanel.llm.words import chunks
 
 MARK = "\u2581"
-CACHED = 600_000  # encoded words and pairs of pieces that a task remembers; beyond it starts afresh
+CHUNK_CHARS = 2_000_000  # characters whose words are sorted together
+CACHED = 300_000  # encoded words and pairs of pieces that a task remembers; beyond it starts afresh
 LONG_WORD = 64  # longer words are encoded but not remembered
 SHORT = [2, 1]
 NEVER = float("inf")
@@ -185,7 +187,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(model)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": coder.encode(batch["text"].tolist())})
+            texts = batch["text"].tolist()
+            for c in chunks(texts, CHUNK_CHARS):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[c].to_numpy(), "ids": coder.encode(texts[c])})
 
     return keyed_texts(docs).mapInPandas(encode, "doc_id long, ids binary")
 
