@@ -45,15 +45,15 @@ def local_session(cores: int = 8, app_name: str = "civicpanel", extra: dict | No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else set with ``setCheckpointDir``.
 
-    Raises when the setting is absent: a job that writes tables must know where the
+    Raises when there is neither: a job that writes tables must know where the
     cluster keeps shared data, and guessing a local folder would break on executors.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage or pass output paths explicitly"
+            "spark.checkpoint.dir is not set; point it at shared storage or call setCheckpointDir"
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
@@ -62,7 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def input_digest(base_dir: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never collide."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    place = base_dir.rstrip("/") if ":/" in base_dir else os.path.abspath(base_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def output_path(spark: SparkSession, base_dir: str, table: str) -> str:

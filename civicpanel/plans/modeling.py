@@ -164,11 +164,7 @@ def search(spark: SparkSession, train_cells: DataFrame, parallelism: int = 16):
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cross-validated RMSE of each of the 50 candidates over training cells.
 
-    The same search runs inside ``train_and_score``; its candidate table is read when it
-    was written for these inputs, otherwise only the search is run."""
-    out = output_path(spark, base_dir, "model_cells")
-    if _read_fingerprint(out) == input_fingerprint(base_dir):
-        return spark.read.parquet(f"{out}/candidates")
+    The same search runs inside ``train_and_score``."""
     cells = _cells(spark, base_dir).withColumn("split", model.split_of_cell())
     train = cells.where(F.col("split") == "train").withColumn("fold", model.fold_of_cell())
     _, table = search(spark, _checkpointed(train))

@@ -20,14 +20,15 @@ from pyspark.sql import types as T
 
 from civicpanel.sources.files import filesystem
 
-HEADER_READ_BYTES = 1 << 16
-MAX_LAYOUTS = 10_000
+READ_BYTES = 1 << 16
 
 
 def _first_line(path: str) -> str | None:
     fs, inner = filesystem(path)
     with fs.open_input_stream(inner) as stream:
-        head = stream.read(HEADER_READ_BYTES)
+        head = b""
+        while b"\n" not in head and (more := stream.read(READ_BYTES)):
+            head += more
     if not head:
         return None
     line = head.split(b"\n", 1)[0].rstrip(b"\r")
@@ -65,9 +66,7 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
         F.collect_list("path").alias("paths")
     )
     # one row per distinct layout, holding its file paths: the size of a file listing
-    layouts = groups.limit(MAX_LAYOUTS + 1).collect()
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError("too many distinct CSV layouts")
+    layouts = groups.collect()
     types = {f.name: f.dataType for f in declared.fields}
     parts = []
     for layout in layouts:

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 # readers filtering on a day range read only the months they need.
 MONTH_PARTITIONS = ["event_year", "event_month"]
 
+# Types of the cleaned tables' columns: an empty table has no file to read them from.
+CLEANED_TYPES = {
+    "unique_key": "bigint", "arrest_key": "bigint", "event_day": "date", "closed_date": "timestamp_ntz",
+    "complaint_type": "string", "pd_desc": "string", "area": "string", "event_year": "int", "event_month": "int",
+}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   dynamic: bool = False) -> None:
@@ -37,5 +43,6 @@ def write_by_month(df: DataFrame, path: str, day_col: str = "event_day", dynamic
 
 
 def read_by_month(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a month-partitioned table back with its original columns."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a cleaned, month-partitioned table back with its original columns, also an empty one."""
+    schema = ", ".join(f"{c} {CLEANED_TYPES[c]}" for c in [*columns, *MONTH_PARTITIONS])
+    return spark.read.schema(schema).parquet(path).select(*columns)

@@ -21,7 +21,7 @@ def data_root() -> str:
 def spark():
     session = local_session(cores=4, app_name="civicpanel-tests", extra={"spark.sql.shuffle.partitions": "8"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="civicpanel-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="civicpanel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicpanel.config import shared_dir
 from civicpanel.operators import counts, model, report
 from civicpanel.plans import modeling, reporting
 from civicpanel.plans.sqlfiles import load_sql
@@ -132,7 +133,7 @@ def test_unseen_value_encodes_as_zeros(spark):
 
 
 def test_train_and_score(spark, sf_small):
-    run = modeling.fit_and_score(spark, sf_small, spark.conf.get("spark.checkpoint.dir") + "/test-model")
+    run = modeling.fit_and_score(spark, sf_small, shared_dir(spark) + "/test-model")
     scored = run.scored
     assert scored.columns == modeling.SCORED_COLUMNS
     cands = run.candidates.collect()
@@ -156,7 +157,7 @@ def test_train_and_score(spark, sf_small):
 
 def test_train_and_score_row_split(spark, sf_small):
     run = modeling.fit_and_score(
-        spark, sf_small, spark.conf.get("spark.checkpoint.dir") + "/test-model-rows", row_split=True
+        spark, sf_small, shared_dir(spark) + "/test-model-rows", row_split=True
     )
     scored = run.scored
     assert scored.columns == modeling.SCORED_COLUMNS
@@ -209,7 +210,7 @@ def test_metrics_reuse_scores_only_for_unchanged_inputs(spark, sf_small, scratch
     import shutil
 
     for name in ["service_requests", "arrests", "api_records", "landing_files", "borough_codes"]:
-        shutil.copy(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet")
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet")
     before = modeling.input_fingerprint(scratch)
     metrics = modeling.holdout_metrics(spark, scratch).first()
     again = model.holdout_metrics(modeling.scored_rows(spark, scratch)).first()
