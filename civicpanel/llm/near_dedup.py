@@ -26,7 +26,9 @@ from civicpanel.llm.words import chunks, mix, shingles, space_table
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6  # two texts at 0.8 share no band with probability 6e-5
-SMALL = 8  # buckets up to this size are compared pair by pair at once
+LEADERS = 4  # members of a bucket, on average, that are compared with all others at first
+PAIRS = 1000  # pairs whose bags are compared at once
+GROWTH = 64  # how many times more in each further round
 _STRIP, _STEP, _PLACE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA0761D6478BD642F)
 
 
@@ -68,8 +70,9 @@ def signatures(text: np.ndarray, item: np.ndarray, weight: np.ndarray, texts: in
     return first.reshape(texts, registers)
 
 
-def _sketches(texts: list[str], inside: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Per text a 128-bit print of its bag of word runs, and one hash per band."""
+def _sketches(texts: list[str], inside: np.ndarray) -> dict[str, list]:
+    """Per text: a 128-bit print of its bag of word runs (none without words), their number,
+    one hash per band, and one byte per register."""
     text, run, weight = shingles(texts, inside, WORDS)
     first = signatures(text, run, weight, len(texts), BANDS * ROWS)
     values = mix(first.view(np.uint64)).reshape(len(texts), BANDS, ROWS)
@@ -81,68 +84,130 @@ def _sketches(texts: list[str], inside: np.ndarray) -> tuple[list[bytes], np.nda
     for k, salt in enumerate((_STEP, _PLACE)):
         np.add.at(bag[:, k], text, mix(run ^ salt) * (mix(weight.astype(np.uint64) + salt) | np.uint64(1)))
     some = np.bincount(text, minlength=len(texts)) > 0
-    return [b.tobytes() if s else None for b, s in zip(bag, some)], bands
+    registers = values.reshape(len(texts), -1).astype(np.uint8)  # the lowest byte of each
+    return {
+        "bag": [b.tobytes() if s else None for b, s in zip(bag, some)],
+        "runs": np.bincount(text, weight, len(texts)).astype(np.int64),
+        "bands": list(bands),
+        "registers": [r.tobytes() for r in registers],
+    }
+
+
+def bag_elements(texts: list[str], inside: np.ndarray) -> list[bytes]:
+    """Per text one 64-bit hash for each occurrence of each word run: a bag as a set."""
+    text, run, weight = shingles([t.lower() for t in texts], inside, WORDS)
+    nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    element = mix(np.repeat(run, weight) + nth.astype(np.uint64) * _STRIP)
+    owner = np.repeat(text, weight)
+    order = np.argsort(owner, kind="stable")
+    ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
+    return [e.tobytes() for e in np.split(element[order], ends)]
+
+
+def bag_similarity(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard similarity of paired bags (see ``bag_elements``); 0 for two empty ones.
+
+    Elements are compared by 44 bits beside the number of their pair, which at most 2**20 pairs have.
+    """
+    keys, sizes = [], []
+    for side in (left, right):
+        size = np.fromiter(map(len, side), np.int64, len(side)) // 8
+        pair = np.repeat(np.arange(len(side), dtype=np.uint64), size)
+        keys.append((pair << np.uint64(44)) | (np.frombuffer(b"".join(side), np.uint64) >> np.uint64(20)))
+        sizes.append(size)
+    key = np.sort(np.concatenate(keys))
+    shared = key[1:][key[1:] == key[:-1]] >> np.uint64(44)
+    common = np.bincount(shared.astype(np.int64), minlength=len(left))
+    either = sizes[0] + sizes[1] - common
+    return np.divide(common, either, out=np.zeros(len(left)), where=either > 0)
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose registers agree often enough for a similarity of ``SIMILARITY``.
+
+    At that similarity agreement falls below the bound less than once in 100 million pairs.
+    """
+    registers = BANDS * ROWS
+    bound = registers * SIMILARITY - 6 * np.sqrt(registers * SIMILARITY * (1 - SIMILARITY))
+
+    def agree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, registers) for c in ("left", "right"))
+            yield batch.loc[(left == right).sum(axis=1) >= bound, ["a", "b"]]
+
+    left = sketches.select(F.col("doc_id").alias("a"), F.col("registers").alias("left"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.col("registers").alias("right"))
+    return pairs.join(left, "a").join(right, "b").mapInPandas(agree, "a long, b long")
 
 
-def bag_similarity(left: list[str], right: list[str], inside: np.ndarray | None = None) -> np.ndarray:
-    """Exact weighted Jaccard similarity of the word runs of paired texts; 0 where one has no words."""
-    inside = space_table() if inside is None else inside
-    pair = [t.lower() for both in zip(left, right) for t in both]
-    text, run, weight = shingles(pair, inside, WORDS)
-    order = np.lexsort((text, run, text // 2))
-    text, run, weight = text[order], run[order], weight[order]
-    same = np.flatnonzero((run[1:] == run[:-1]) & (text[1:] // 2 == text[:-1] // 2))
-    common = np.bincount(text[same] // 2, np.minimum(weight[same], weight[same + 1]), len(left))
-    total = np.bincount(text // 2, weight, len(left))
-    return np.divide(common, total - common, out=np.zeros(len(left)), where=total > 0)
+def _elements(texts: DataFrame) -> DataFrame:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inside = space_table()
+        for batch in batches:
+            found = [e for c in chunks(batch["text"].tolist()) for e in bag_elements(batch["text"].iloc[c].tolist(), inside)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": found})
+
+    return texts.mapInPandas(split, "doc_id long, bag binary")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the exact ``similarity`` of their texts."""
+def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the exact ``similarity`` of their ``bags``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        inside = space_table()
         for batch in batches:
-            left, right = batch["left"].tolist(), batch["right"].tolist()
-            found = [bag_similarity(left[c], right[c], inside) for c in chunks(left)]
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": np.concatenate([*found, []])})
+            for first in range(0, len(batch), PAIRS):
+                part = batch.iloc[first : first + PAIRS]
+                yield part[["a", "b"]].assign(similarity=bag_similarity(part["left"].tolist(), part["right"].tolist()))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("left"))
+    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long, similarity double")
 
 
-def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of at least ``SIMILARITY`` from ``buckets`` (``bucket``, ``doc_id``).
+def _classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components (``id``, ``root``) of documents (``doc_id``, ``bands``) that share a band and are similar.
 
-    Small buckets are compared pair by pair. A larger one is compared with its first member
-    only, its leader. Members linked to the leader then leave, as they are in one class with
-    it, unless they might link a member that the leader doesn't: as distance (one less
-    similarity) obeys the triangle inequality, that takes a member near enough to both. The
-    rest goes on with the next leader until nothing is left, so no link between classes is
-    lost and a large group of copies costs one comparison each.
+    In each bucket a few leaders, picked by a hash of their id, are compared with all members.
+    A bucket whose members are then all in one component is finished, as further links can't
+    change it; a large group of copies ends here. The others go on with ever more leaders, and
+    only compare members of different components, each pair in the first band that it shares,
+    until all pairs are covered.
     """
-    found = None
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    texts = stored(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    buckets = sketches.select("doc_id", "runs", F.posexplode("bands").alias("at", "bucket")).distinct()
+    sized = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53) * F.col("size")
+    members = stored(
+        buckets.join(sized, "bucket").select("bucket", "at", "doc_id", "runs", "size", rank.alias("rank"), F.col("doc_id").alias("root")),
+        "members",
+    )
+    bags = stored(_elements(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "bags")
+    most = members.agg(F.max("size")).first()[0] or 0
+    found, done, leaders, new = None, 0, LEADERS, F.lit(True)
     while True:
-        sized = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-        buckets = stored(buckets.join(sized.where("size > 1"), "bucket"), "buckets")
-        small = buckets.where(f"size <= {SMALL}").select("bucket", F.col("doc_id").alias("a"))
-        pairs = small.join(small.withColumnRenamed("a", "b"), "bucket").where("a < b").select("a", "b")
-        large = buckets.where(f"size > {SMALL} and doc_id <> leader")
-        pairs = pairs.union(large.select("leader", "doc_id")).distinct()
-        compared = stored(_compared(pairs, texts), "compared")
-        links = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        found = links if found is None else found.union(links)
-        if large.isEmpty():
-            return found
-        near = large.join(compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "similarity"),
-                          ["leader", "doc_id"])
-        apart = near.where(F.col("similarity") < SIMILARITY).groupBy("bucket").agg(F.max("similarity").alias("nearest"))
-        reach = F.col("similarity") - F.col("nearest") <= 1 - SIMILARITY
-        buckets = near.join(apart, "bucket").where((F.col("similarity") < SIMILARITY) | reach).select("bucket", "doc_id")
+        rest = members.where(F.col("rank") >= done)
+        leading = rest.where(F.col("rank") < leaders).drop("at", "size", "rank").withColumnsRenamed(
+            {"doc_id": "a", "root": "ours", "bands": "our_bands", "runs": "our_runs"}
+        )
+        # the smaller bag divided by the larger is the most that their similarity can be
+        fits = F.least("runs", "our_runs") >= SIMILARITY * F.greatest("runs", "our_runs")
+        pairs = leading.join(rest, "bucket").where((F.col("ours") != F.col("root")) & fits & new).select(
+            F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")
+        )
+        links = stored(_compared(_alike(pairs.distinct(), sketches), bags), "compared").where(F.col("similarity") >= SIMILARITY)
+        found = links.select("a", "b") if found is None else found.union(links.select("a", "b"))
+        roots = components(found)
+        if leaders >= most:
+            return roots
+        moved = members.drop("root", "bands").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "root", F.coalesce("root", "doc_id")
+        )
+        apart = moved.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        open_ = moved.join(apart.select("bucket"), "bucket", "left_semi")
+        members = stored(open_.join(sketches.select("doc_id", "bands").distinct(), "doc_id"), "members")
+        if members.isEmpty():
+            return roots
+        done, leaders = leaders, GROWTH * leaders
+        new = F.expr("not arrays_overlap(slice(our_bands, 1, at), slice(bands, 1, at))")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -160,14 +225,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for batch in batches:
             lower = [t.lower() for t in batch["text"]]
             for c in chunks(lower):
-                bags, bands = _sketches(lower[c], inside)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[c].to_numpy(), "bag": bags, "bands": list(bands)})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[c].to_numpy(), **_sketches(lower[c], inside)})
 
-    sketches = stored(texts.mapInPandas(sketch, "doc_id long, bag binary, bands array<long>"), "sketches")
+    schema = "doc_id long, bag binary, runs long, bands array<long>, registers binary"
+    sketches = stored(texts.mapInPandas(sketch, schema), "sketches")
     alike = sketches.where("bag is not null").groupBy("bag").agg(F.min("doc_id").alias("first"))
     chosen = sketches.join(alike.select(F.col("first").alias("doc_id"), "bag"), ["doc_id", "bag"])
-    buckets = chosen.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    classes = components(_links(buckets, texts))
+    classes = _classes(chosen, texts)
     firsts = alike.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
         "bag", F.coalesce("root", "first").alias("class_id")
     )
