@@ -23,6 +23,7 @@ from civicpanel.llm.words import chunks, letter_table, lowered, mix, split_words
 SAMPLE_DOCS = 12_000  # the most labelled documents that a fit uses, picked by a hash of their id
 PREFIX = 5
 MIN_DOCS, MIN_RATIO = 5, 3.0  # toxic documents that hold a cue, and how much likelier it is there
+MERGED = 8  # chunks of texts whose feature counts are held before adding them up
 STEPS, RATE, PENALTY = 400, 0.05, 1e-4
 _SENTENCE_ENDS = [ord(c) for c in ".!?\n|"]
 _BEGINNING = np.uint64(0x8EBC6AF09C88C6E3)
@@ -69,20 +70,27 @@ def _cue_at(cues: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, at[found]
 
 
+def _summed(counts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts per feature over several tables of them."""
+    features, bad, good = (np.concatenate(part) for part in zip(*counts))
+    found, which = np.unique(features, return_inverse=True)
+    return found, np.bincount(which, bad, len(found)), np.bincount(which, good, len(found))
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Learns cue weights from labelled documents; without toxic ones, everything scores near 0."""
     letters, toxic = letter_table(), np.asarray(toxic, float)
     n_toxic, n_clean = toxic.sum(), (1 - toxic).sum()
-    seen = []
+    counts = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)  # feature, toxic and clean documents with it
+    waiting = [counts]
     for c in chunks(texts):
         hashes, text, *_ = _features(texts[c], letters)
-        pair = np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1) if len(hashes) else np.zeros((2, 0), np.uint64)
-        seen.append((pair[0], toxic[c][pair[1].astype(np.int64)]))
-    hashes = np.concatenate([s[0] for s in seen] or [np.zeros(0, np.uint64)])
-    label = np.concatenate([s[1] for s in seen] or [np.zeros(0)])
-    cues, which = np.unique(hashes, return_inverse=True)
-    bad = np.bincount(which, label, len(cues))
-    good = np.bincount(which, 1 - label, len(cues))
+        _, once = np.unique(mix(hashes ^ mix(text.astype(np.uint64))), return_index=True)
+        label = toxic[c][text[once]]
+        waiting.append((hashes[once], label, 1 - label))
+        if len(waiting) > MERGED or c.stop == len(texts):
+            waiting = [_summed(waiting)]
+    cues, bad, good = waiting[0]
     ratio = (bad / max(n_toxic, 1)) / ((good + 0.5) / max(n_clean, 1))
     chosen = (bad >= MIN_DOCS) & (ratio >= MIN_RATIO)
     cues, weights, bias = cues[chosen], np.log(ratio[chosen]), -5.0
