@@ -71,6 +71,11 @@ def output_path(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{shared_dir(spark)}/civicpanel/{input_digest(base_dir)}/{table}"
 
 
+def new_path(spark: SparkSession, table: str) -> str:
+    """A new, never-used folder for a table that only one job reads."""
+    return f"{shared_dir(spark)}/civicpanel/{table}/{uuid.uuid4().hex}"
+
+
 def fresh_path(spark: SparkSession, base_dir: str, table: str) -> str:
     """A new, never-used folder for one run (streaming checkpoints, trial outputs)."""
     return f"{output_path(spark, base_dir, table)}/run-{uuid.uuid4().hex[:12]}"

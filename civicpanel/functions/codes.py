@@ -17,9 +17,6 @@ BOROUGH_CODES = {
 # The five borough names a request may validly carry.
 BOROUGH_NAMES = ["BRONX", "BROOKLYN", "MANHATTAN", "QUEENS", "STATEN ISLAND"]
 
-# Largest dictionary that is turned into a map literal or broadcast; larger ones are joined.
-MAX_INLINE_DICTIONARY = 10_000
-
 
 def recode(column: Column | str, mapping: dict[str, str]) -> Column:
     """Exact-match recode: mapped values are replaced, others and null pass through."""
@@ -40,15 +37,11 @@ def recode_with_table(
 ) -> DataFrame:
     """Add ``out_col``: ``column`` recoded through a dictionary table (exact match).
 
-    The dictionary's codes must be unique. Its size is checked: a small one is
-    broadcast so the large side never shuffles; a large one falls back to a shuffled
-    left join.
+    The dictionary's codes must be unique. Spark broadcasts it if its files are small.
     """
     codes = dictionary.select(
         F.col(code_col).alias("__code"), F.col(value_col).alias("__value")
     )
-    if codes.limit(MAX_INLINE_DICTIONARY + 1).count() <= MAX_INLINE_DICTIONARY:
-        codes = F.broadcast(codes)
     joined = df.join(codes, df[column] == codes["__code"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("__value"), F.col(column))).drop(
         "__code", "__value"

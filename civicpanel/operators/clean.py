@@ -93,15 +93,19 @@ def validate_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_incidents(raw: DataFrame, codes: list[str] | None = None) -> DataFrame:
-    """Rows of raw arrests failing 'missing_day' or 'unmapped_area', with the offending value."""
+def validate_incidents(raw: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows of raw arrests failing 'missing_day' or 'unmapped_area', with the offending value.
+
+    ``codes`` holds the known borough letters in its column ``code``.
+    """
+    known = codes.select(F.col("code").alias("arrest_boro"), F.lit(True).alias("__known")).distinct()
+    raw = raw.join(known, "arrest_boro", "left")
     day = F.col("arrest_date")
     as_date = to_day(day)
     start = F.lit(FIRST_VALID_TIME[:10]).cast("date")
     end = F.lit(LAST_VALID_TIME[:10]).cast("date")
     bad_day = day.isNull() | (as_date < start) | (as_date > end)
-    known = list(BOROUGH_CODES) if codes is None else codes
-    bad_area = F.col("arrest_boro").isNull() | ~F.col("arrest_boro").isin(*known)
+    bad_area = F.col("__known").isNull()
     return _rule_rows(
         raw,
         "arrest_key",

@@ -4,10 +4,10 @@ Scale notes. Counting is a hash aggregate with map-side partial counts, so a hot
 (a storm day, one borough holding a third of the rows) shrinks to one row per map task
 before the shuffle. The count tables have one row per (day, area) cell -- bounded by
 days x areas, not by the number of events -- so the joins below are joins of two small
-aggregates. Attaching counts back to every event row is the one large join; it keeps
-rows with a null day out of the shuffle key (they can never match) and leaves the
-broadcast-or-shuffle choice to AQE, which measures the count table at run time and
-splits skewed partitions when it stays a shuffle join.
+aggregates. Attaching counts back to every event row is the one large join. Give it a
+cell table that was written and read back: Spark then knows its size when it plans, and
+broadcasts it instead of shuffling the event rows. Should the cells be too many for that,
+rows with a null day stay spread over the shuffle (they can never match).
 """
 
 from __future__ import annotations
@@ -94,15 +94,11 @@ def attach_cell_counts(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return left.join(right, CELL + ["__spread"], "left").drop("__spread")
 
 
-def feature_rows(requests: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each cleaned request with calendar features and its cell's two counts.
-
-    A row with a null day gets null in all six derived columns.
-    """
+def feature_cells(requests: DataFrame, incidents: DataFrame) -> DataFrame:
+    """What all requests of a cell share: its two counts and the calendar features of its day."""
     req = count_cells(requests, "request_count")
     inc = count_cells(incidents, "incident_count")
-    cells = req.join(inc, CELL, "left")
-    cells = cells.withColumns(
+    return req.join(inc, CELL, "left").withColumns(
         {
             "day_name": day_name("event_day"),
             "is_weekend": is_weekend("event_day"),
@@ -110,8 +106,14 @@ def feature_rows(requests: DataFrame, incidents: DataFrame) -> DataFrame:
             "month": month_of("event_day"),
         }
     )
-    joined = attach_cell_counts(requests, cells)
-    return joined.select(
+
+
+def feature_rows(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each cleaned request with the columns of its cell (see ``feature_cells``).
+
+    A row with a null day gets null in all six derived columns.
+    """
+    return attach_cell_counts(requests, cells).select(
         "unique_key", "event_day", "area", "closed_date", "complaint_type", "day_name",
         "is_weekend", "year", "month", "request_count", "incident_count",
     )

@@ -3,8 +3,8 @@
 Training grain. Every request row of a (day, area) cell carries the same features and
 label, so the model is fit on one row per cell weighted by its request count. MLlib's
 weighted least squares then gives exactly the row-level fit, while the training table
-stays bounded by days x areas however many requests there are. Held-out scoring still
-runs on every request row (a narrow, JVM-side transform).
+stays bounded by days x areas however many requests there are. Scoring runs per cell as
+well; held-out requests then take the prediction of their cell.
 
 Encoding. Area and weekday are indexed by falling row frequency (ties by ascending
 value), year by ascending value and month as 1..12. Each becomes a one-hot block in
@@ -154,9 +154,6 @@ class Encoding:
         return indexers + [encoder, assembler]
 
 
-MAX_CATEGORY_VALUES = 100_000
-
-
 def learn_encoding(cells: DataFrame, weight: str = "weight") -> Encoding:
     """Label lists from (training) cells in one pass: area and weekday by weighted
     frequency, years ascending, months 1..12."""
@@ -167,9 +164,7 @@ def learn_encoding(cells: DataFrame, weight: str = "weight") -> Encoding:
         frequency_index(cells, c, weight).where(F.col("value").isNotNull()).select("column_name", "value", "index")
         for c in ("area", "day_name")
     ]
-    rows = tables[0].unionByName(tables[1]).unionByName(years).limit(3 * MAX_CATEGORY_VALUES + 1).collect()
-    if len(rows) > 3 * MAX_CATEGORY_VALUES:
-        raise ValueError("too many distinct category values for one-hot encoding")
+    rows = tables[0].unionByName(tables[1]).unionByName(years).collect()
 
     def ordered(column: str) -> list[str]:
         chosen = [r for r in rows if r["column_name"] == column]
@@ -185,8 +180,8 @@ def encoder_model(encoding: Encoding, cells: DataFrame) -> PipelineModel:
 
 def regression(fit_intercept: bool = True, reg_param: float = DEFAULT_REG_PARAM,
                elastic_net: float = DEFAULT_ELASTIC_NET, weighted: bool = True) -> LinearRegression:
-    """Weighted least squares with standardized penalty, solved from the normal equations
-    (one distributed pass per fit; the small p x p system is solved on the driver)."""
+    """Weighted least squares with standardized penalty. Spark solves the normal equations in one
+    distributed pass as long as they are small enough, and iterates for wider features."""
     lr = LinearRegression(
         featuresCol="features",
         labelCol="label",
@@ -195,7 +190,7 @@ def regression(fit_intercept: bool = True, reg_param: float = DEFAULT_REG_PARAM,
         regParam=reg_param,
         elasticNetParam=elastic_net,
         standardization=True,
-        solver="normal",
+        solver="auto",
     )
     if weighted:
         lr.setWeightCol("weight")

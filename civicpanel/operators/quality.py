@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpanel.functions.codes import MAX_INLINE_DICTIONARY
-
 # Texts that stand for missing data in the raw feeds, matched exactly.
 NULL_TOKENS = ["", "N/A", "NA", "NULL", "(null)"]
 
@@ -122,8 +120,6 @@ def unmapped_codes(df: DataFrame, column: str, dictionary: DataFrame, code_col:
     with their row count and share of all rows."""
     per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
     codes = dictionary.select(F.col(code_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    if codes.limit(MAX_INLINE_DICTIONARY + 1).count() <= MAX_INLINE_DICTIONARY:
-        codes = F.broadcast(codes)
     # per_value has one row per distinct value, so this total runs on a small table
     with_total = per_value.withColumn("__total", F.sum("row_count").over(Window.partitionBy()))
     unmapped = with_total.join(codes, "value", "left_anti")

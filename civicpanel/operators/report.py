@@ -13,21 +13,12 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Variances at or below this share of the squared mean are treated as zero.
-ZERO_VARIANCE = 1e-12
-
-# Constant shifts that keep the weighted moment sums well conditioned; correlation
-# does not change under a shift.
-MOMENT_SHIFTS = {"year": 2016.0, "month": 6.5}
-
-
-def _zero_var(var: Column, mean: Column) -> Column:
-    return var <= F.lit(ZERO_VARIANCE) * (F.lit(1.0) + mean * mean)
-
-
 def weighted_correlation_matrix(cells: DataFrame, columns: list[str], weight: str) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` over rows that each cell
-    stands for ``weight`` times; null where either column has zero variance.
+    stands for ``weight`` times; null where either column has one value only.
+
+    Columns are centred on their mean over cells first, which keeps the sums exact enough
+    for large values that lie close together.
 
     Each cell row is unpivoted into one row per unordered column pair, and a grouped
     aggregation per pair collects six weighted sums: a narrow aggregate that stays
@@ -35,7 +26,8 @@ def weighted_correlation_matrix(cells: DataFrame, columns: list[str], weight: st
     are then mirrored to both orders.
     """
     w = F.col(weight).cast("double")
-    values = F.array(*[F.col(c).cast("double") - F.lit(MOMENT_SHIFTS.get(c, 0.0)) for c in columns])
+    centre = cells.agg(F.array(*[F.avg(F.col(c).cast("double")) for c in columns])).scalar()
+    values = F.array(*[F.col(c).cast("double") - centre[i] for i, c in enumerate(columns)])
     pairs = F.array(
         *[
             F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), F.lit(i + 1).alias("i"),
@@ -58,13 +50,14 @@ def weighted_correlation_matrix(cells: DataFrame, columns: list[str], weight: st
         F.sum(wx * F.col("x")).alias("sxx"),
         F.sum(wy * F.col("y")).alias("syy"),
         F.sum(wx * F.col("y")).alias("sxy"),
+        ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("constant"),
     )
     total = F.col("sw")
     mx, my = F.try_divide(F.col("sx"), total), F.try_divide(F.col("sy"), total)
     var_x = F.try_divide(F.col("sxx"), total) - mx * mx
     var_y = F.try_divide(F.col("syy"), total) - my * my
     cov = F.try_divide(F.col("sxy"), total) - mx * my
-    degenerate = _zero_var(var_x, mx) | _zero_var(var_y, my) | total.isNull()
+    degenerate = F.col("constant") | total.isNull()
     value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(cov, F.sqrt(var_x * var_y)))
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
     corr = sums.select("a", "b", F.when(degenerate, F.lit(None).cast("double")).otherwise(clipped).alias("corr"))

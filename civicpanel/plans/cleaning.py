@@ -85,10 +85,10 @@ def refresh_request_month(
 
 
 def refresh_month(spark: SparkSession, base_dir: str, year: int, month: int, path: str) -> None:
-    """Overwrite the (year, month) partition of the cleaned request table at ``path``."""
+    """Replace the (year, month) partition of the cleaned request table at ``path``, also by nothing."""
     raw = read_table(spark, base_dir, "service_requests")
     month_rows = conform_requests(raw.where(month_range_filter("created_date", year, month)))
-    write_by_month(month_rows, path, dynamic=True)
+    write_parquet(month_rows, f"{path}/event_year={year}/event_month={month}")
 
 
 def validate_raw_requests(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -105,10 +105,7 @@ def validate_raw_incidents(spark: SparkSession, base_dir: str, out: str | None =
     """Quarantine raw arrests without a valid day or with a code outside the dictionary."""
     path = out or output_path(spark, base_dir, "quarantine_incidents")
     codes = read_table(spark, base_dir, "borough_codes").select("code")
-    known = [r.code for r in codes.limit(10_001).collect() if r.code is not None]
-    if len(known) > 10_000:
-        raise ValueError("the borough code dictionary is unexpectedly large")
-    quarantine = validate_incidents(read_table(spark, base_dir, "arrests"), known)
+    quarantine = validate_incidents(read_table(spark, base_dir, "arrests"), codes)
     write_parquet(quarantine, path)
     stored = spark.read.parquet(path)
     write_parquet(rule_counts(stored), path + "_rule_counts")

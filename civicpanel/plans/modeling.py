@@ -23,7 +23,7 @@ from civicpanel.config import output_path, shared_dir
 from civicpanel.operators import counts, model, report
 from civicpanel.plans.cleaning import clean_both, cleaned_incidents, cleaned_requests
 from civicpanel.sources.files import filesystem
-from civicpanel.sources.sinks import write_parquet
+from civicpanel.sources.sinks import write_parquet, written
 
 SCORED_COLUMNS = [
     "event_day", "area", "unique_key", "closed_date", "complaint_type", "day_name", "is_weekend",
@@ -43,7 +43,7 @@ def training_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def string_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Borough and weekday values numbered by falling row frequency."""
-    cells = _cells(spark, base_dir)
+    cells = _checkpointed(_cells(spark, base_dir))
     return model.frequency_index(cells, "area").unionByName(model.frequency_index(cells, "day_name"))
 
 
@@ -112,12 +112,14 @@ def one_feature_fits(cells: DataFrame) -> DataFrame:
 def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature row with a day as (unique_key, label, model feature vector)."""
     requests, incidents = cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir)
-    cells = model.training_cells(counts.daily_panel(requests, incidents))
-    encoding = model.learn_encoding(cells)
-    rows = counts.feature_rows(requests, incidents).where(F.col("event_day").isNotNull())
-    rows = rows.withColumn("label", F.coalesce(F.col("incident_count"), F.lit(0)).cast("double"))
-    encoded = model.encoder_model(encoding, cells).transform(rows)
-    return encoded.select("unique_key", "label", model.features_as_array().alias("features"))
+    folder = output_path(spark, base_dir, "encode_features")
+    cells = written(model.training_cells(counts.daily_panel(requests, incidents)), f"{folder}/cells")
+    encoded = model.encoder_model(model.learn_encoding(cells), cells).transform(cells)
+    vectors = written(
+        encoded.select(*counts.CELL, "label", model.features_as_array().alias("features")), f"{folder}/vectors"
+    )
+    rows = requests.where(F.col("event_day").isNotNull())
+    return counts.attach_cell_counts(rows, vectors).select("unique_key", "label", "features")
 
 
 def fit_cell_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,30 +181,28 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
     ``candidates`` (mean RMSE per candidate) and ``metrics`` (RMSE, R^2) under ``out``.
     """
     requests, incidents = clean_both(spark, base_dir, out)
+    cells = written(counts.feature_cells(requests, incidents), f"{out}/cells")
+    training = model.training_cells(cells)
+    rows = requests.where(F.col("event_day").isNotNull())
 
     if row_split:
-        rows = _checkpointed(counts.feature_rows(requests, incidents).where(F.col("event_day").isNotNull()))
+        # the stored requests are always read in the same order, so the split stays the same
         train_rows, test_rows = rows.randomSplit([0.7, 0.3], seed=43)
-        train = (
+        sampled = (
             train_rows.withColumn("fold", F.floor(F.rand(seed=42) * model.NUM_FOLDS).cast("int"))
-            .groupBy("event_day", "area", "fold", "day_name", "is_weekend", "year", "month", "request_count",
-                     "incident_count")
+            .groupBy("event_day", "area", "fold")
             .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-            .withColumn("label", F.coalesce(F.col("incident_count"), F.lit(0)).cast("double"))
         )
-        train = _checkpointed(train)
+        train = _checkpointed(training.drop("weight").join(sampled, counts.CELL))
     else:
-        panel = counts.daily_panel(requests, incidents)
-        cells = model.training_cells(panel).withColumn("split", model.split_of_cell())
-        train = _checkpointed(cells.where(F.col("split") == "train").withColumn("fold", model.fold_of_cell()))
-        test_requests = requests.where(F.col("event_day").isNotNull()).where(model.split_of_cell() == "test")
-        # whole cells are held out, so the held-out requests alone give each test
-        # cell its full request count
-        test_rows = counts.feature_rows(test_requests, incidents)
+        held_out = model.split_of_cell() == "test"
+        train = _checkpointed(training.where(~held_out).withColumn("fold", model.fold_of_cell()))
+        test_rows, cells = rows.where(held_out), cells.where(held_out)
 
     fitted, table = search(spark, train, parallelism)
-    scored = fitted.transform(test_rows).select(*SCORED_COLUMNS)
-    write_parquet(scored, f"{out}/scored")
+    predicted = fitted.transform(cells).select(*cells.columns, "area_index", "day_index", "prediction")
+    scored = counts.attach_cell_counts(test_rows, written(predicted, f"{out}/predicted_cells"))
+    write_parquet(scored.select(*SCORED_COLUMNS), f"{out}/scored")
     write_parquet(table, f"{out}/candidates")
     stored = spark.read.parquet(f"{out}/scored")
     write_parquet(model.holdout_metrics(stored), f"{out}/metrics")
@@ -211,11 +211,16 @@ def fit_and_score(spark: SparkSession, base_dir: str, out: str, row_split: bool
 
 MODEL_INPUTS = ["service_requests", "arrests"]
 FINGERPRINT_FILE = "_inputs.json"
+# Everything else that decides the scores; scores of other settings are never reused.
+MODEL_SETTINGS = [
+    model.FIT_INTERCEPT_GRID, model.REG_PARAM_GRID, model.ELASTIC_NET_GRID, model.TEST_SHARE, model.NUM_FOLDS,
+    model.SPLIT_SALT, model.FOLD_SALT,
+]
 
 
 def input_fingerprint(base_dir: str) -> list:
-    """Sizes and modification times of the files of the model's input tables."""
-    prints = []
+    """The model's settings, and sizes and modification times of its input tables' files."""
+    prints = [MODEL_SETTINGS]
     for table in MODEL_INPUTS:
         fs, root = filesystem(f"{base_dir.rstrip('/')}/{table}.parquet")
         info = fs.get_file_info(root)
@@ -237,6 +242,7 @@ def _read_fingerprint(out: str):
 
 def _write_fingerprint(out: str, prints: list) -> None:
     fs, root = filesystem(out)
+    fs.create_dir(root, recursive=True)
     with fs.open_output_stream(f"{root}/{FINGERPRINT_FILE}") as stream:
         stream.write(json.dumps(prints).encode())
 
@@ -245,6 +251,7 @@ def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out requests scored by the best of 50 candidates (cells split 70/30)."""
     out = output_path(spark, base_dir, "model_cells")
     prints = input_fingerprint(base_dir)
+    _write_fingerprint(out, [])  # scores match no inputs while they are being replaced
     run = fit_and_score(spark, base_dir, out)
     _write_fingerprint(out, prints)
     return run.scored

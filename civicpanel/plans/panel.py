@@ -19,7 +19,7 @@ from civicpanel.plans.cleaning import (
     cleaned_requests,
 )
 from civicpanel.config import output_path
-from civicpanel.sources.sinks import read_by_month
+from civicpanel.sources.sinks import read_by_month, written
 
 
 def daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def features_from_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows from the cleaned tables stored under ``folder``."""
     requests = read_by_month(spark, f"{folder}/cleaned_requests", CLEAN_REQUEST_COLUMNS)
     incidents = read_by_month(spark, f"{folder}/cleaned_incidents", CLEAN_INCIDENT_COLUMNS)
-    return counts.feature_rows(requests, incidents)
+    cells = written(counts.feature_cells(requests, incidents), f"{folder}/cells")
+    return counts.feature_rows(requests, cells)
 
 
 def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,11 +80,16 @@ def complaint_type_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_preview(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` feature rows in a stable order (day, borough, key, then the rest):
-    a quick look at the model's input, computed as a top-k on the fly (each task keeps
-    its best ``rows``; nothing is written and nothing else reaches the driver)."""
-    feats = counts.feature_rows(cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir))
-    order = ["event_day", "area", "unique_key", "closed_date", "complaint_type"]
-    return feats.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(rows)
+    a quick look at the model's input. The requests are picked first, as a top-k in which
+    each task keeps its best ``rows``; only their cells are then counted."""
+    requests, incidents = cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir)
+    order = [F.col(c).asc_nulls_last() for c in ("event_day", "area", "unique_key", "closed_date", "complaint_type")]
+    first = requests.orderBy(*order).limit(rows)
+    wanted = first.select(*counts.CELL).distinct()
+    cells = counts.feature_cells(
+        requests.join(wanted, counts.CELL, "left_semi"), incidents.join(wanted, counts.CELL, "left_semi")
+    )
+    return counts.feature_rows(first, cells).orderBy(*order)
 
 
 def lagged_panel(spark: SparkSession, base_dir: str) -> DataFrame:

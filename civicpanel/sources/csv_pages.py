@@ -3,13 +3,11 @@
 A single multi-file CSV read applies one header to every file by position, which
 silently puts values in the wrong columns when layouts drift. Instead:
 
-1. list the files with the ``binaryFile`` source (contents are not read) and read
-   each file's first line in its task;
-2. group the files by header line -- the layouts are few even when files are many;
-3. read each group with a schema in that header's order, built from the declared
-   types (undeclared extra columns as text), never inferring types;
-4. align every group to the declared columns by name, a missing column becoming null,
-   and union the groups into one DataFrame, which Spark runs as one job.
+1. list the files with the ``binaryFile`` source (contents are not read), read each file's
+   first line in its task and write down where each declared column stands in it;
+2. read all files in one scan as rows of text values;
+3. join the places to the rows by file, pick each value by its place and give it its
+   declared type. A missing column becomes null; types are never inferred.
 """
 
 from __future__ import annotations
@@ -18,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicpanel.config import new_path
 from civicpanel.sources.files import filesystem
+from civicpanel.sources.sinks import written
 
 READ_BYTES = 1 << 16
 
@@ -42,7 +42,7 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .load(folder)
-        .select("path")
+        .select(F.col("_metadata.file_path").alias("path"))
     )
 
     def heads(batches):
@@ -53,40 +53,37 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     return files.mapInPandas(heads, "path string, header string")
 
 
-def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv",
-                   infer_types: bool = False) -> DataFrame:
+def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv") -> DataFrame:
     """All CSV files under ``folder`` as one table with the ``declared`` columns and types,
-    values matched to columns by header name.
-
-    With ``infer_types`` each layout's types are inferred from its files (an extra pass
-    over them) and then cast to the declared types; inference can turn text such as ZIP
-    code '00501' into a number, so declared types are the default.
+    values matched to columns by header name. An empty field is null.
     """
-    groups = file_headers(spark, folder, glob).where(F.col("header").isNotNull()).groupBy("header").agg(
-        F.collect_list("path").alias("paths")
+    names = F.split("header", ",")
+    places = file_headers(spark, folder, glob).where(F.col("header").isNotNull()).select(
+        F.col("path").alias("__path"),
+        F.size(names).alias("__width"),
+        F.array(*[F.array_position(names, f.name) - 1 for f in declared.fields]).alias("__places"),
     )
-    # one row per distinct layout, holding its file paths: the size of a file listing
-    layouts = groups.collect()
-    types = {f.name: f.dataType for f in declared.fields}
-    parts = []
-    for layout in layouts:
-        names = layout.header.split(",")
-        schema = T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in names])
-        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        reader = reader.option("inferSchema", True) if infer_types else reader.schema(schema)
-        frame = reader.option("mode", "PERMISSIVE").csv(list(layout.paths))
-        parts.append(
-            frame.select(
-                *[
-                    (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in names else F.lit(None).cast(f.dataType))
-                    .alias(f.name)
-                    for f in declared.fields
-                ]
-            )
-        )
-    if not parts:
+    places = written(places, new_path(spark, "csv_places"))
+    width = places.agg(F.max("__width")).first()[0]
+    if width is None:
         return spark.createDataFrame([], declared)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    values = [f"__{i}" for i in range(width)]
+    rows = (
+        spark.read.schema(T.StructType([T.StructField(v, T.StringType()) for v in values]))
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("maxColumns", width + 1)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .csv(folder)
+        .select(F.array(*values).alias("__values"), F.col("_metadata.file_path").alias("__path"))
+    )
+
+    def value(i: int, field: T.StructField):
+        place = F.get("__places", F.lit(i))
+        text = F.when(place >= 0, F.nullif(F.get("__values", place.cast("int")), F.lit("")))
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return rows.join(places, "__path").select(*[value(i, f) for i, f in enumerate(declared.fields)])

@@ -16,21 +16,21 @@ CLEANED_TYPES = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  dynamic: bool = False) -> None:
-    """Write ``df`` as Snappy Parquet, replacing the table (or, with ``dynamic``, only the
-    partitions present in ``df``)."""
-    writer = (
-        df.write.mode("overwrite")
-        .option("compression", "snappy")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    )
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Snappy Parquet, replacing the table."""
+    writer = df.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_by_month(df: DataFrame, path: str, day_col: str = "event_day", dynamic: bool = False) -> None:
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table at ``path``, read back, so that Spark plans with its real size."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_by_month(df: DataFrame, path: str, day_col: str = "event_day") -> None:
     """Write a table partitioned by the year and month of ``day_col``.
 
     The rebalance hint lets AQE split a hot month over several tasks and merge small
@@ -39,7 +39,7 @@ def write_by_month(df: DataFrame, path: str, day_col: str = "event_day", dynamic
     with_parts = df.withColumns(
         {"event_year": F.year(day_col), "event_month": F.month(day_col)}
     ).hint("rebalance", *MONTH_PARTITIONS)
-    write_parquet(with_parts, path, MONTH_PARTITIONS, dynamic=dynamic)
+    write_parquet(with_parts, path, MONTH_PARTITIONS)
 
 
 def read_by_month(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -49,8 +49,7 @@ def test_values_go_to_columns_by_name(spark, scratch):
     assert str(rows[1].created_date) == "2021-01-01 08:00:00"
 
 
-def test_inferred_types_are_cast_to_declared(spark, scratch):
+def test_all_layouts_are_one_scan(spark, scratch):
     _write(scratch)
-    rows = {r.unique_key: r for r in read_by_header(spark, scratch, DECLARED, infer_types=True).collect()}
-    assert set(rows) == {1, 2, 3, 4}
-    assert rows[1].latitude == 40.5 and rows[2].complaint_type == 'Water "brown"'
+    plan = read_by_header(spark, scratch, DECLARED)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Union" not in plan and "BroadcastHashJoin" in plan

@@ -142,9 +142,8 @@ def test_train_and_score(spark, sf_small):
     assert best.mean_rmse == min(r.mean_rmse for r in cands)
     split = scored.select("event_day", "area").distinct().withColumn("s", model.split_of_cell())
     assert split.where(F.col("s") != "test").count() == 0
-    feats = counts.feature_rows(
-        modeling.cleaned_requests(spark, sf_small), modeling.cleaned_incidents(spark, sf_small)
-    ).where(F.col("event_day").isNotNull())
+    requests, incidents = modeling.cleaned_requests(spark, sf_small), modeling.cleaned_incidents(spark, sf_small)
+    feats = counts.feature_rows(requests, counts.feature_cells(requests, incidents)).where("event_day is not null")
     test_feats = feats.where(model.split_of_cell() == "test")
     assert scored.count() == test_feats.count()
     m = run.metrics.first()
@@ -161,9 +160,8 @@ def test_train_and_score_row_split(spark, sf_small):
     )
     scored = run.scored
     assert scored.columns == modeling.SCORED_COLUMNS
-    feats = counts.feature_rows(
-        modeling.cleaned_requests(spark, sf_small), modeling.cleaned_incidents(spark, sf_small)
-    ).where(F.col("event_day").isNotNull())
+    requests, incidents = modeling.cleaned_requests(spark, sf_small), modeling.cleaned_incidents(spark, sf_small)
+    feats = counts.feature_rows(requests, counts.feature_cells(requests, incidents)).where("event_day is not null")
     n, k = feats.count(), scored.count()
     assert 0.2 * n <= k <= 0.4 * n
     keys = ["unique_key", "event_day", "area", "closed_date", "complaint_type"]

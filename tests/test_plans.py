@@ -32,9 +32,20 @@ def test_null_day_spread_stays_a_shuffle_key(spark, odd_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        rows = counts.feature_rows(cleaned_requests(spark, odd_dir), cleaned_incidents(spark, odd_dir))
+        requests = cleaned_requests(spark, odd_dir)
+        rows = counts.feature_rows(requests, counts.feature_cells(requests, cleaned_incidents(spark, odd_dir)))
         plan = rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert re.search(r"hashpartitioning\(event_day#\d+, area#\d+, __spread#\d+", plan)
+
+
+def test_requests_are_not_shuffled_to_get_their_cells(spark, sf_small):
+    # estimated from its aggregation the cell table is over this limit, as written it is below
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        plan = _plan(panel.feature_table(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
