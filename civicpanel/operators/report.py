@@ -147,3 +147,35 @@ def resolution_hours(latest: DataFrame, fill_value: str = "Unknown") -> DataFram
         F.percentile_approx("hours", 0.5, PERCENTILE_ACCURACY).alias("median_hours"),
         F.percentile_approx("hours", 0.9, PERCENTILE_ACCURACY).alias("p90_hours"),
     )
+
+
+def pair_correlations(left: DataFrame, right: DataFrame, cells: DataFrame) -> DataFrame:
+    """Correlation of each category of ``left`` with each of ``right`` over all ``cells``.
+
+    Both sides have (event_day, area, category, n) without rows for zero counts. Sums over the
+    counted cells are enough: a cell without a row adds nothing to any of them. Only categories of
+    one cell meet in a join; the last step pairs the two short lists of categories, which is the
+    result's own size.
+    """
+    def totals(counts: DataFrame, name: str) -> DataFrame:
+        n = F.col("n").cast("double")
+        return counts.groupBy(F.col("category").alias(name)).agg(
+            F.sum("n").alias(f"{name}_total"), F.sum(n * n).alias(f"{name}_squares"),
+            F.count("*").alias(f"{name}_cells"), (F.min("n") == F.max("n")).alias(f"{name}_flat"),
+        )
+
+    cell = ["event_day", "area"]
+    products = (
+        left.select(*cell, F.col("category").alias("x"), F.col("n").alias("nx"))
+        .join(right.select(*cell, F.col("category").alias("y"), F.col("n").alias("ny")), cell)
+        .groupBy("x", "y").agg(F.sum(F.col("nx").cast("double") * F.col("ny")).alias("product"))
+    )
+    pairs = totals(left, "x").crossJoin(totals(right, "y")).crossJoin(cells.agg(F.count("*").alias("all")))
+    pairs = pairs.join(products, ["x", "y"], "left")
+    size = F.col("all")
+    mean_x, mean_y = F.col("x_total") / size, F.col("y_total") / size
+    shared = F.coalesce("product", F.lit(0.0)) / size - mean_x * mean_y
+    spread = F.sqrt(F.col("x_squares") / size - mean_x * mean_x) * F.sqrt(F.col("y_squares") / size - mean_y * mean_y)
+    # one value everywhere: present in all cells, with equal counts
+    constant = (F.col("x_flat") & (F.col("x_cells") == size)) | (F.col("y_flat") & (F.col("y_cells") == size))
+    return pairs.select("x", "y", "x_total", "y_total", F.when(~constant, F.try_divide(shared, spread)).alias("corr"))

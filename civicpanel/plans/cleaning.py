@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpanel.config import output_path
 from civicpanel.functions.calendar import month_range_filter
@@ -21,8 +22,9 @@ from civicpanel.operators.clean import (
     validate_incidents,
     validate_requests,
 )
+from civicpanel.sources.csv_pages import read_by_header
 from civicpanel.sources.sinks import read_by_month, write_by_month, write_parquet
-from civicpanel.sources.tables import read_table
+from civicpanel.sources.tables import INCIDENT_FIELDS, REQUEST_SCHEMA, read_table
 
 CLEAN_REQUEST_COLUMNS = ["unique_key", "event_day", "closed_date", "complaint_type", "area"]
 CLEAN_INCIDENT_COLUMNS = ["arrest_key", "event_day", "area", "pd_desc"]
@@ -61,6 +63,26 @@ def clean_both(spark: SparkSession, base_dir: str, folder: str) -> tuple[DataFra
         return req.result(), inc.result()
 
 
+def clean_landed(spark: SparkSession, request_pages: str, incident_pages: str, out: str) -> DataFrame:
+    """Clean both feeds from the folders of their landed CSV pages, whatever each page's header.
+
+    Writes ``cleaned_requests`` and ``cleaned_incidents`` under ``out`` and returns both in one
+    shape: feed, record_key, event_day, closed_date, category and area.
+    """
+    incident_schema = T.StructType([T.StructField(name, dtype) for name, dtype in INCIDENT_FIELDS])
+    write_by_month(conform_requests(read_by_header(spark, request_pages, REQUEST_SCHEMA)), f"{out}/cleaned_requests")
+    write_by_month(conform_incidents(read_by_header(spark, incident_pages, incident_schema)), f"{out}/cleaned_incidents")
+    requests = read_by_month(spark, f"{out}/cleaned_requests", CLEAN_REQUEST_COLUMNS).select(
+        F.lit("requests").alias("feed"), F.col("unique_key").alias("record_key"), "event_day", "closed_date",
+        F.col("complaint_type").alias("category"), "area",
+    )
+    incidents = read_by_month(spark, f"{out}/cleaned_incidents", CLEAN_INCIDENT_COLUMNS).select(
+        F.lit("incidents").alias("feed"), F.col("arrest_key").alias("record_key"), "event_day",
+        F.lit(None).cast("timestamp_ntz").alias("closed_date"), F.col("pd_desc").alias("category"), "area",
+    )
+    return requests.unionByName(incidents)
+
+
 def refresh_request_month(
     spark: SparkSession,
     base_dir: str,

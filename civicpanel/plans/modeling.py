@@ -11,7 +11,9 @@ lineage.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow.fs as pafs
 
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.config import output_path, shared_dir
-from civicpanel.operators import counts, model, report
+from civicpanel.operators import area_model, counts, model, report
 from civicpanel.plans.cleaning import clean_both, cleaned_incidents, cleaned_requests
 from civicpanel.sources.files import filesystem
 from civicpanel.sources.sinks import write_parquet, written
@@ -131,6 +133,36 @@ def fit_cell_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.coefficient_table(spark, encoding, fitted)
 
 
+def model_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cell model fitted separately per borough: coefficients and held-out error."""
+    return area_model.model_by_area(_cells(spark, base_dir))
+
+
+def backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each year but the first: the cell model of all earlier years, scored on that year."""
+    cells = _checkpointed(_cells(spark, base_dir))
+    years = sorted(r.year for r in cells.select("year").distinct().collect())
+
+    def score(year: int) -> DataFrame:
+        past, now = cells.where(F.col("year") < year), cells.where(F.col("year") == year)
+        features = model.encoder_model(model.learn_encoding(past), past)
+        fitted = model.regression().fit(features.transform(past))
+        w, y = F.col("weight"), F.col("label")
+        sums = fitted.transform(features.transform(now)).agg(
+            F.count("*").alias("test_cells"), F.sum(w).alias("w"), F.sum(w * y).alias("wy"), F.sum(w * y * y).alias("wyy"),
+            F.sum(w * F.pow(y - F.col("prediction"), 2)).alias("wee"), (F.min(y) == F.max(y)).alias("flat"),
+        )
+        spread = F.col("wyy") - F.col("wy") * F.col("wy") / F.col("w")
+        return sums.select(
+            F.lit(year).alias("year"), F.lit(past.count()).cast("bigint").alias("train_cells"), "test_cells",
+            F.sqrt(F.col("wee") / F.col("w")).alias("rmse"), F.when(~F.col("flat"), 1 - F.col("wee") / spread).alias("r2"),
+        )
+
+    empty = spark.createDataFrame([], "year int, train_cells bigint, test_cells bigint, rmse double, r2 double")
+    with ThreadPoolExecutor(max_workers=4) as pool:  # the fits are independent Spark jobs
+        return reduce(DataFrame.unionByName, pool.map(score, years[1:]), empty)
+
+
 @dataclass
 class TrainingRun:
     scored: DataFrame

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicpanel.operators import report, versions
+from civicpanel.config import output_path
+from civicpanel.operators import counts, nearby, report, versions
+from civicpanel.operators.clean import conform_incidents
+from civicpanel.plans.cleaning import cleaned_requests
 from civicpanel.plans.panel import daily_panel
+from civicpanel.sources.sinks import written
 from civicpanel.sources.tables import read_table
 
 
@@ -25,3 +30,32 @@ def resolution_hours_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     each request, with open and unusable closings counted apart."""
     latest = versions.dedupe_latest(read_table(spark, base_dir, "service_requests"))
     return report.resolution_hours(latest)
+
+
+def requests_near_arrests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrest: requests made within 500 m of it in the week before and the week after."""
+    latest = versions.dedupe_latest(read_table(spark, base_dir, "service_requests"))
+    return nearby.requests_near_arrests(latest, read_table(spark, base_dir, "arrests"))
+
+
+def complaint_offence_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How daily counts of each complaint type move with those of each class of arrest, over all
+    day-and-borough cells with requests."""
+    folder = output_path(spark, base_dir, "complaint_offence_correlation")
+    complaints = written(
+        counts.complaint_type_daily(cleaned_requests(spark, base_dir)).withColumnsRenamed(
+            {"complaint_type": "category", "row_count": "n"}
+        ),
+        f"{folder}/complaints",
+    )
+    cells = complaints.select(*counts.CELL).distinct()
+    arrests = read_table(spark, base_dir, "arrests")
+    classes = conform_incidents(arrests.withColumn("pd_desc", F.col("ofns_desc"))).where("event_day is not null")
+    offences = written(
+        classes.groupBy(*counts.CELL, F.col("pd_desc").alias("category")).agg(F.count("*").alias("n"))
+        .join(cells, counts.CELL, "left_semi"),
+        f"{folder}/offences",
+    )
+    return report.pair_correlations(complaints, offences, cells).toDF(
+        "complaint_type", "offence", "request_total", "incident_total", "corr"
+    )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpanel.config import output_path
-from civicpanel.operators import versions
+from civicpanel.operators import counts, versions
+from civicpanel.operators.clean import conform_requests
 from civicpanel.sources import records
-from civicpanel.sources.sinks import write_parquet
+from civicpanel.sources.sinks import MONTH_PARTITIONS, read_by_month, write_by_month, write_parquet, written
 from civicpanel.sources.tables import read_table
 
 
@@ -33,3 +35,55 @@ def upsert_request_records(spark: SparkSession, base_dir: str, out: str | None =
     fetched = records_to_table(spark, base_dir)
     write_parquet(versions.current_state(versions.upsert_candidates(landed, fetched)), path)
     return spark.read.parquet(path)
+
+
+PANEL_COLUMNS = [*counts.CELL, "request_count"]
+
+
+def request_cells(requests: DataFrame) -> DataFrame:
+    """Requests (one row each) per day and borough."""
+    return counts.count_cells(conform_requests(requests), "request_count")
+
+
+def fold_records(spark: SparkSession, landed: DataFrame, fetched: DataFrame, panel: str, work: str) -> DataFrame:
+    """Brings the daily request counts stored at ``panel`` up to date with ``fetched`` records.
+
+    Only requests that have a record are looked at: each leaves the cell of its landed version and
+    enters that of its newest one. Returns the cells whose count changed. Months without such a
+    cell aren't rewritten; a cell that lost its last request stays, with a count of 0. ``work`` is
+    a folder for the tables in between.
+    """
+    touched = landed.join(fetched.select("unique_key").distinct(), "unique_key", "left_semi")
+    newest = versions.current_state(versions.upsert_candidates(touched, fetched))
+    leaving = request_cells(versions.dedupe_latest(touched)).withColumn("request_count", -F.col("request_count"))
+    moved = leaving.unionByName(request_cells(newest)).groupBy(*counts.CELL).agg(F.sum("request_count").alias("moved"))
+    stored = read_by_month(spark, panel, PANEL_COLUMNS)
+    before = F.coalesce("request_count", F.lit(0))
+    changed = written(
+        moved.where("moved <> 0").join(stored, counts.CELL, "left").select(
+            *counts.CELL, before.alias("count_before"), (before + F.col("moved")).alias("count_after")
+        ),
+        f"{work}/changed",
+    )
+    months = changed.select(F.trunc("event_day", "month").alias("month")).distinct()
+    open_months = stored.withColumn("month", F.trunc("event_day", "month")).join(months, "month", "left_semi")
+    renewed = written(
+        open_months.join(changed, counts.CELL, "full").select(
+            *counts.CELL, F.coalesce("count_after", "request_count").alias("request_count"),
+            F.year("event_day").alias("event_year"), F.month("event_day").alias("event_month"),
+        ),
+        f"{work}/renewed",
+    )
+    renewed.repartition(*MONTH_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *MONTH_PARTITIONS
+    ).parquet(panel)
+    return changed
+
+
+def update_panel_from_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Store the daily request counts of the landed feed, fold the fetched records into them and
+    return the cells that changed. Invalid record bodies go to a quarantine."""
+    folder = out or output_path(spark, base_dir, "request_panel")
+    landed = read_table(spark, base_dir, "service_requests")
+    write_by_month(request_cells(versions.dedupe_latest(landed)), f"{folder}/counts")
+    return fold_records(spark, landed, records_to_table(spark, base_dir), f"{folder}/counts", folder)

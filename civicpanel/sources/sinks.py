@@ -13,6 +13,7 @@ MONTH_PARTITIONS = ["event_year", "event_month"]
 CLEANED_TYPES = {
     "unique_key": "bigint", "arrest_key": "bigint", "event_day": "date", "closed_date": "timestamp_ntz",
     "complaint_type": "string", "pd_desc": "string", "area": "string", "event_year": "int", "event_month": "int",
+    "request_count": "bigint",
 }
 
 

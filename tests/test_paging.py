@@ -3,6 +3,7 @@ import os
 import sys
 
 import pyarrow as pa
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,3 +119,47 @@ def test_positions_spread_a_hot_group_of_copies(spark):
     got = paging.ordered_positions(df, ["m"], ["unique_key", "loaded_at"], partitions=6).collect()
     assert sorted(r.position for r in got) == list(range(1, 73))
     assert sorted(r.position for r in got if r.unique_key == 7) == list(range(1, 61))
+
+
+class _StoppingSource:
+    """A made-up remote month of 25 rows; page ``bad`` comes one row short, and fetches are noted."""
+
+    def __init__(self, bad, log):
+        self.bad, self.log = bad, log
+
+    def fetch(self, year, month, offset, limit, timeout):
+        import pyarrow as pa
+
+        with open(self.log, "a") as out:
+            out.write(f"{offset}\n")
+        return pa.table({"n": pa.array(range(offset, offset + limit - (offset == self.bad)), pa.int64())})
+
+
+def test_pages_before_a_short_one_stay_published(spark, scratch, monkeypatch):
+    """All pages are read by one task; the third is short, so two stay and the rest comes later."""
+    from pyspark.sql import types as T
+
+    spark.dataSource.register(paged.LandingPagesSink)
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    runs = paged.page_runs([(2020, 1, 25)], page_size=5, max_partitions=1)
+
+    def land(bad):
+        source = paged.paged_source(_StoppingSource(bad, f"{scratch}/log"), schema, runs, f"{scratch}/pages")
+        spark.dataSource.register(source)
+        rows = spark.read.format(source.name()).load()
+        rows.write.format(paged.LandingPagesSink.name()).mode("append").option("path", f"{scratch}/pages").save()
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        with pytest.raises(Exception, match="4 rows instead of 5"):
+            land(bad=10)
+        first = paged.done_pages(f"{scratch}/pages", 2020, 1)
+        assert first <= {1, 2} and 3 not in first
+        open(f"{scratch}/log", "w").close()
+        land(bad=None)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    fetched = {int(line) // 5 + 1 for line in open(f"{scratch}/log")}
+    assert fetched == {1, 2, 3, 4, 5} - first
+    got = paged.read_landing(spark, f"{scratch}/pages", schema)
+    assert sorted(r.n for r in got.collect()) == list(range(25))
