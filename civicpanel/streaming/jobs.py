@@ -163,44 +163,43 @@ def upsert_stream(spark: SparkSession, landed_source: str, records_source: str,
 SNAPSHOT_COLUMN = "through_batch"
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
-    """The newest snapshot folder (if any) and the last batch id it covers."""
-    if not snapshots:
-        return None, -1
-    fs, root = filesystem(snapshots)
+def _parts(folder: str, column: str) -> dict[int, bool]:
+    """Numbers of the ``column=N`` folders under ``folder``, and whether each was written to its end."""
+    fs, root = filesystem(folder)
     listed = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    if not any(i.type == pafs.FileType.Directory and i.base_name.startswith(f"{SNAPSHOT_COLUMN}=") for i in listed):
-        return None, -1
-    all_versions = spark.read.parquet(snapshots)
-    newest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if newest is None:
-        return None, -1
-    return all_versions.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN), int(newest)
+    named = [i for i in listed if i.type == pafs.FileType.Directory and i.base_name.startswith(f"{column}=")]
+    ends = fs.get_file_info([f"{i.path}/_SUCCESS" for i in named]) if named else []
+    return {int(i.base_name.split("=")[1]): end.type == pafs.FileType.File for i, end in zip(named, ends)}
 
 
-def _merged_candidates(spark: SparkSession, out: str, snapshots: str | None) -> tuple[DataFrame, int]:
-    snapshot, covered = _latest_snapshot(spark, snapshots)
-    changes = spark.read.parquet(out)
-    newest_batch = changes.agg(F.max(BATCH_COLUMN)).first()[0]
-    later = changes.where(F.col(BATCH_COLUMN) > covered).drop(BATCH_COLUMN)
-    merged = later if snapshot is None else snapshot.unionByName(later)
-    return merged, -1 if newest_batch is None else int(newest_batch)
+def _merged_candidates(spark: SparkSession, out: str, snapshots: str | None) -> tuple[DataFrame, int, int]:
+    """The newest complete snapshot and the complete batches after it, with the last batch that
+    the snapshot covers and the last one of all. A batch still being written, and any after it, wait."""
+    batches = _parts(out, BATCH_COLUMN)
+    open_ = [n for n, complete in batches.items() if not complete]
+    last = max([n for n in batches if n < min(open_, default=n + 1)], default=-1)
+    covered = max([n for n, complete in _parts(snapshots, SNAPSHOT_COLUMN).items() if complete], default=-1) if snapshots else -1
+    merged = spark.read.parquet(out).where(F.col(BATCH_COLUMN).between(covered + 1, last)).drop(BATCH_COLUMN)
+    if covered >= 0:
+        merged = spark.read.parquet(f"{snapshots}/{SNAPSHOT_COLUMN}={covered}").unionByName(merged)
+    return merged, covered, last
 
 
 def read_current_state(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
     """The current-state table: the newest version of each request, from the newest
     snapshot (if ``snapshots`` holds one) and the change-log batches after it."""
-    merged, _ = _merged_candidates(spark, out, snapshots)
+    merged, _, _ = _merged_candidates(spark, out, snapshots)
     return versions.current_state(merged)
 
 
 def compact_current_state(spark: SparkSession, out: str, snapshots: str) -> int:
     """Fold the change log into a new snapshot of the current state, so later reads
     merge the snapshot with only the batches written after it. Returns the last batch
-    id the snapshot covers. Earlier snapshots and batches are left in place."""
-    merged, newest_batch = _merged_candidates(spark, out, snapshots)
-    if newest_batch < 0:
-        return -1
+    id the snapshot covers. Earlier snapshots and batches are left in place. It may run beside
+    the stream, and a snapshot that was not finished is never read."""
+    merged, covered, newest_batch = _merged_candidates(spark, out, snapshots)
+    if newest_batch <= covered:
+        return covered
     state = versions.current_state(merged, keep_rank=True)
     write_parquet(state, f"{snapshots}/{SNAPSHOT_COLUMN}={newest_batch}")
     return newest_batch
