@@ -2,7 +2,8 @@
 
 Assignments, access key ids and long hex strings are reported by their form. Longer
 base64 or hex strings are decoded first and reported as keys only if what they hold parses:
-nested lengths that add up, or the header of a signed token.
+nested lengths that add up, or the header of a signed token. Base64 may be broken into lines,
+also by line breaks that are escaped, as within JSON.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]{16,})*={0,2}")
+ANY_CASE_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}")
+# a first line of base64 whose bytes begin like a sequence, a public key or an OpenSSH key
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|AAAA|b3Bl)[A-Za-z0-9+/]{24,}")
+NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
 REDACTED = "[secret removed]"
 KINDS = ["assign", "access", "hex", "signed_token", "encoded_key"]
 PUBLIC_KEY_PREFIXES = (b"\x00\x00\x00\x07ssh-", b"\x00\x00\x00\x13ecdsa-", b"openssh-key-v1\x00")
@@ -69,6 +74,46 @@ def _decode(text: str) -> bytes:
         return b""
 
 
+def _sequence_size(data: bytes) -> int:
+    """Bytes that the sequence starting with ``data`` takes by its own header."""
+    size = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + size + (int.from_bytes(data[2 : 2 + size], "big") if size else data[1])
+
+
+def _are_fields(data: bytes) -> bool:
+    """Whether ``data`` is a row of fields, each after its length."""
+    at = 0
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at == len(data)
+
+
+def _key_end(text: str, first: re.Match) -> int | None:
+    """Where the key ends that begins with the line ``first``; None if there is none.
+
+    A sequence says how long it is, and has to end with a line. Other keys go on for lines of
+    one width and a shorter last one, unless the first line is complete.
+    """
+    lines, end = [first[0]], first.end()
+    head = _decode(first[0][:8])
+    if head[0] == 0x30:
+        left = -(-_sequence_size(head) * 4 // 3) - len(first[0])
+        while left > 0 and (line := NEXT_LINE.match(text, end)):
+            lines.append(line[1])
+            left, end = left - len(line[1]), line.end()
+        if left or not _is_nested(_decode("".join(lines))):
+            return None
+    else:
+        data = _decode(first[0][: len(first[0]) // 4 * 4])
+        if not data.startswith(PUBLIC_KEY_PREFIXES):
+            return None
+        width = 0 if _are_fields(_decode(first[0])) else len(first[0])
+        while width == len(lines[-1]) and (line := NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+            lines.append(line[1])
+            end = line.end()
+    return PADDING.match(text, end).end()
+
+
 def _is_token_header(part: str) -> bool:
     try:
         header = json.loads(_decode(part.translate({45: 43, 95: 47})))
@@ -87,9 +132,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             found.append((m.start(), m.end(), "encoded_key"))
     if "eyJ" in text:
         found += [(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if _is_token_header(m[1])]
-    for m in ENCODED.finditer(text):
-        if _is_key(_decode("".join(m[0].split()).rstrip("="))):
+    for m in ANY_CASE_HEX.finditer(text):
+        if not m[0].islower() and not m[0].isdigit() and (m.end() - m.start()) % 2 == 0 and _is_key(bytes.fromhex(m[0])):
             found.append((m.start(), m.end(), "encoded_key"))
+    for m in ENCODED.finditer(text):
+        if end := _key_end(text, m):
+            found.append((m.start(), end, "encoded_key"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

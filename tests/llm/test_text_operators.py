@@ -8,6 +8,8 @@ import collections
 import json
 import os
 import random
+import shutil
+import subprocess
 import zlib
 
 import numpy as np
@@ -100,6 +102,48 @@ def test_secrets():
     assert secret_scan.redacted("a password: hunter22 b") == f"a {secret_scan.REDACTED} b"
 
 
+def key_forms(der):
+    """A binary key as text: PEM, the same within JSON (also twice), and hex."""
+    body = base64.b64encode(der).decode()
+    pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *(body[i : i + 64] for i in range(0, len(body), 64)), "-----END PRIVATE KEY-----", ""])
+    return [pem, pem.replace("\n", "\r\n"), json.dumps({"key": pem}), json.dumps(json.dumps(pem)), der.hex(), der.hex().upper()]
+
+
+def left_of(der, text):
+    """The parts of a key that are still in ``text`` after redaction, in pieces of two lines or less."""
+    rest = secret_scan.redacted(text)
+    body = base64.b64encode(der).decode()
+    return [p for p in [*(body[i : i + 64] for i in range(0, len(body), 64)), der.hex()[:64], der.hex().upper()[:64]] if p in rest]
+
+
+@pytest.mark.parametrize("size", range(90, 142))
+def test_keys_with_a_last_line_of_any_length(size):
+    # made up for the test: one number within a sequence
+    der = bytes([0x30, 0x81, size + 3, 0x02, 0x81, size]) + random.Random(size).randbytes(size)
+    for text in key_forms(der):
+        for around in (text, f"/usr/share/certificates/private\nis\n{text}\nnext line", f"{text}\\nmore"):
+            assert [k for *_, k in secret_scan.find_secrets(around) if k == "encoded_key"] == ["encoded_key"]
+            assert left_of(der, around) == []
+
+
+@pytest.mark.skipif(not shutil.which("openssl"), reason="needs openssl")
+@pytest.mark.parametrize("kind", ["EC -pkeyopt ec_paramgen_curve:P-521", "RSA -pkeyopt rsa_keygen_bits:1024", "RSA", "ED25519"])
+def test_generated_keys(kind):
+    command = ["openssl", "genpkey", "-outform", "DER", "-algorithm", *kind.split()]
+    der = subprocess.run(command, capture_output=True, check=True).stdout
+    if der.startswith(b"-----"):  # some versions write text whatever the form
+        der = base64.b64decode("".join(der.decode().split("\n")[1:-2]))
+    for text in key_forms(der):
+        assert "encoded_key" in [k for *_, k in secret_scan.find_secrets(text)] and left_of(der, text) == []
+
+
+def test_public_keys_end_with_their_line():
+    # made up for the test
+    blob = b"".join(len(f).to_bytes(4, "big") + f for f in (b"ssh-rsa", b"\1\0\1", bytes(range(64))))
+    line = base64.b64encode(blob).decode()
+    assert secret_scan.redacted(f"ssh-rsa {line}\nssh-rsa") == f"ssh-rsa {secret_scan.REDACTED}\nssh-rsa"
+
+
 def test_secret_rows(docs):
     got = secret_scan.scan_secrets(docs).collect()
     assert len(got) == docs.where("doc_id is not null").count() and not any(r.found for r in got)
