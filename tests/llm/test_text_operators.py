@@ -238,6 +238,22 @@ def test_quality_scores(spark, docs):
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    rows, labels = [], []
+    for i in range(12_000):
+        good = i % 2
+        words = rng.choices(plain, k=10) + ["fine" if good else "poor"] * rng.randint(0, 2)
+        if i >= 600 and i % 200 == 1:
+            words.append("seldom")  # in 57 good documents, none of them labelled
+        rows.append((i, " ".join(words), "en", f"s{good}", 100, None, None))
+        labels += [(i, good)] * (i < 600)
+    model = quality.fit_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, quality int"))
+    weight = lambda word: quality.text_view([word]).dot(model.text)[0] - model.text[-1]
+    assert weight("seldom") > 0.1 and weight("fine") > 0 > weight("poor") and weight("never") == 0
+
+
 def test_fixity_audit(spark):
     rows = [(f"a{k}", i * 90_000, i, f"body {k} {i}") for k in range(3) for i in range(40)]
     bad = [r for r in rows if r[:2] != ("a1", 450_000)]
