@@ -21,11 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpanel.llm.common import keyed_texts, new_folder, read_table
+from civicpanel.llm.common import keyed_texts, new_folder, read_table, stored
+from civicpanel.llm.words import chunks
 
 BLOCK_IDS = 1 << 20  # a block closes once it holds this many ids
 SAMPLE = 64  # every how many documents a position in the high bits is kept
-CACHED_WORDS = 400_000  # words whose ids a task remembers; beyond it starts afresh
+CACHED_WORDS = 600_000  # words whose ids a task remembers; beyond it starts afresh
 END_ID = 1
 BLOCK_SCHEMA = (
     "part int, block int, start long, n_ids long, doc_ids binary, id_bytes int, ids binary, "
@@ -84,53 +85,59 @@ class WordEncoder:
     """Ids of whole texts, from a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer treats words apart, so each distinct word is encoded once and texts are
-    put together from the stored ids. Words of plain letters and marks go straight to the
-    library's merge model, letters apart from marks; all others through its full encoder.
+    put together from the stored ids. New words of ASCII and Latin letters are encoded many at
+    a time by their merge ranks, with a mark where the vocabulary wants the end of a word; all
+    others go through the library's full encoder.
     """
 
-    _plain = re.compile(r"[a-zß-öø-ɏ!-&(-/:-@\[-`{-~]+")
-    _runs = re.compile(r"[a-zß-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+")
+    _letters = "a-zß-öø-ɏ"
+    _plain = re.compile(rf"[{_letters}!-~\n]*")
+    # a run of letters, a digit, or a run of signs; the vocabulary keeps short forms such as 's whole
+    _run = re.compile(rf"\n*('s|'t|'re|'ve|'m|'ll|'d|[{_letters}]+|[0-9]|[!-/:-@\[-`{{-~]+)\n*")
+    _end, _gap = "\x01", "\x02"  # neither occurs in a plain word
+    _longest = 1000  # letters; the library takes longer words
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in printable]
         # byte-level models spell bytes as printable characters: the others from U+0100 on
-        self.spelling = {b: 256 + i for i, b in enumerate(rest)}
-
-    def _word(self, word: str) -> bytes:
-        lower = word.lower()
-        if not self._plain.fullmatch(lower):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        out = b""
-        for run in self._runs.findall(lower):
-            ids = self.runs.get(run)
-            if ids is None:
-                spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.spelling)
-                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
-                self.runs[run] = ids
-            out += ids
-        return out
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            self.runs.clear()
-        found = text.split(" ")
-        try:
-            return b"".join([known[w] for w in found])
-        except KeyError:
-            for w in found:
-                if w not in known:
-                    known[w] = self._word(w)
-            return b"".join([known[w] for w in found])
+        spelled = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            inner = token.removesuffix("</w>")
+            ranks[bytes(spelled[c] for c in inner) + self._end.encode() * (inner != token)] = rank
+        self.merges = tiktoken.Encoding(
+            "words", pat_str=rf"[^{self._end}{self._gap}]+{self._end}|{self._gap}", mergeable_ranks=ranks, special_tokens={}
+        )
+        self.gap_id = ranks[self._gap.encode()]
+        self.words: dict[str, bytes] = {}
+
+    def _learn(self, new: set[str]) -> None:
+        plain = []
+        for word in new:
+            if len(word) <= self._longest and self._plain.fullmatch(word.lower()):
+                plain.append(word)
+            else:
+                self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        marked = self._run.sub(rf"\1{self._end}", self._gap.join([*plain, ""]).lower())
+        ids = self.merges.encode_to_numpy(marked)
+        stop = np.flatnonzero(ids == self.gap_id)
+        start = np.append(0, stop + 1)
+        packed = ids.astype("<u4").tobytes()
+        for word, i, j in zip(plain, (start * 4).tolist(), (stop * 4).tolist()):
+            self.words[word] = packed[i:j]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        split = [text.split(" ") for text in texts]
+        self._learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def _block(part: int, number: int, start: int, doc_ids: list[int], parts: list[bytes], id_bytes: int) -> dict:
@@ -157,9 +164,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
         end = end_id.to_bytes(4, "little")
         doc_ids, parts, held, start, number = [], [], 0, 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            texts = batch["text"].tolist()
+            encoded = (ids for c in chunks(texts) for ids in encoder.encode(texts[c]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
                 doc_ids.append(doc_id)
-                parts.append(encoder.encode(text) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield pd.DataFrame([_block(part, number, start, doc_ids, parts, id_bytes)])
@@ -178,8 +187,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     # one row per written partition, so a single running sum over them is small
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    base = blocks.groupBy("part").agg(F.sum("n_ids").alias("total")).select(
-        "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")
+    base = stored(
+        blocks.groupBy("part").agg(F.sum("n_ids").alias("total")).select(
+            "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")
+        ),
+        "bases",
     )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,6 +208,27 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(base, "part").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_chosen(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` of the stored documents in ``doc_ids``, wherever an id occurs.
+
+    Only the two ends around a chosen document are looked up; the others aren't decoded.
+    """
+    chosen = np.unique(np.array(doc_ids, np.int64))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                ends = EliasFano(b.n, b.low_bits, b.low, b.high, b.sample)
+                held = np.frombuffer(b.doc_ids, "<i8")
+                at = np.flatnonzero(np.isin(held, chosen)).tolist()
+                spans = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in at]
+                size = b.id_bytes
+                ids = [np.frombuffer(b.ids[i * size : j * size], f"<u{size}").astype("<u4").tobytes() for i, j in spans]
+                yield pd.DataFrame({"doc_id": held[at], "ids": ids})
+
+    return spark.read.schema(BLOCK_SCHEMA).parquet(path).mapInPandas(pick, "doc_id long, ids binary")
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Writes all documents as token ids and describes each from the files."""
     path = new_folder(spark, "tokens")
