@@ -186,6 +186,18 @@ def _rare_cells(shards: DataFrame, groups: int, min_count: int) -> DataFrame:
     return reported.groupBy("group").applyInPandas(add, "shard long, group int, n int, bits binary")
 
 
+def _without_rare_pairs(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """``words`` cut wherever two neighbours aren't one of ``pairs``, without what is left single."""
+    size = int(words.max(initial=0)) + 1
+    known, here = np.sort(pairs[:, 0] * size + pairs[:, 1]), words[:-1] * size + words[1:]
+    joined = np.zeros(len(words) + 1, bool)  # whether a word belongs to the one before it
+    if len(known):
+        joined[1:-1] = known[np.minimum(np.searchsorted(known, here), len(known) - 1)] == here
+    used = np.stack([joined[1:] | joined[:-1], joined[:-1] & ~joined[1:]], axis=1)
+    # a break follows the last word of each run
+    return np.concatenate([[0], np.stack([words, np.zeros_like(words)], axis=1)[used]])
+
+
 def phrase_counts(shards: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS) -> DataFrame:
     """Every run of one to ``longest`` words that a language has ``min_count`` times: ``lang``,
     ``phrase`` (joined by blanks) and ``n``."""
@@ -195,6 +207,21 @@ def phrase_counts(shards: DataFrame, min_count: int = MIN_COUNT, longest: int =
         F.sort_array(F.collect_list(F.struct("group", "n", "bits"))).alias("kept")
     )
 
+    def spelled(s: NamedTuple, words: np.ndarray, count: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Runs of words as text, dealt to groups by their hash, a row per group."""
+        names, hashes = np.array(["", *s.vocabulary], object), _hashes(s.lang, s.vocabulary)
+        phrase, key = names[words[:, 0]], hashes[words[:, 0]]
+        for column in words.T[1:]:
+            phrase, key = phrase + " " + names[column], mix(key * _STEP + hashes[column])
+        group = (key % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        edges = np.searchsorted(group[order], np.arange(groups + 1))
+        phrase, count = phrase[order], count[order]
+        yield pd.DataFrame([
+            {"lang": s.lang, "group": g, "phrases": phrase[i:j], "counts": count[i:j]}
+            for g, (i, j) in enumerate(zip(edges, edges[1:])) if i < j
+        ], columns=["lang", "group", "phrases", "counts"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for s in batch.itertuples():
@@ -205,37 +232,25 @@ def phrase_counts(shards: DataFrame, min_count: int = MIN_COUNT, longest: int =
                 single = index.single()
                 pairs = index.extended(single, 0)
                 often_alone, often_paired = often[: len(single.count)], often[len(single.count) :]
-                spelled = np.array(["", *s.vocabulary], object)
-                found = single.words[often_alone][:, 0]
-                yield pd.DataFrame({"lang": s.lang, "phrase": spelled[found], "n": single.count[often_alone]})
-                # cut the text between words that aren't a frequent pair, and leave out what is single then
-                key = np.sort((pairs.words[:, 0] * index.words + pairs.words[:, 1])[often_paired])
-                here = words[:-1] * index.words + words[1:]
-                joined = np.zeros(len(words) + 1, bool)
-                if len(key):
-                    joined[1:-1] = key[np.minimum(np.searchsorted(key, here), len(key) - 1)] == here
-                ends = ~joined[1:] & joined[:-1]
-                text = np.zeros((len(words), 2), np.int64)  # each word, and a break behind the last of a run
-                text[:, 0] = words
-                use = np.stack([joined[1:] | joined[:-1], ends], axis=1)
-                text = np.concatenate([[0], text[use]])
-                if len(text) == 1:
-                    continue
-                index = WordIndex(text, longest)
-                runs = index.single()
+                yield from spelled(s, single.words[often_alone], single.count[often_alone])
+                text = _without_rare_pairs(words, pairs.words[often_paired])
+                runs = (index := WordIndex(text, longest)).single()
                 for k in range(2, longest + 1):
                     runs = index.extended(runs, k % 2)
-                    for first in range(0, len(runs.count), 100_000):
-                        some = slice(first, first + 100_000)
-                        phrase = spelled[runs.words[some, 0]]
-                        for column in range(1, k):
-                            phrase = phrase + " " + spelled[runs.words[some, column]]
-                        yield pd.DataFrame({"lang": s.lang, "phrase": phrase, "n": runs.count[some]})
+                    yield from spelled(s, runs.words, runs.count)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total: dict[str, int] = {}
+        for phrases, counts in zip(rows["phrases"], rows["counts"]):
+            for phrase, n in zip(phrases, counts.tolist()):
+                total[phrase] = total.get(phrase, 0) + n
+        found = [(rows["lang"].iloc[0], phrase, n) for phrase, n in total.items() if n >= min_count]
+        return pd.DataFrame(found, columns=["lang", "phrase", "n"])
 
     # the same join at every size: texts are never sent whole to all tasks
     given = shards.drop("n_words").join(kept.hint("merge"), "shard")
-    counted = given.mapInPandas(count, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    counted = given.mapInPandas(count, "lang string, group int, phrases array<string>, counts array<long>")
+    return counted.groupBy("lang", "group").applyInPandas(add, "lang string, phrase string, n long")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, top: int = TOP) -> DataFrame:
