@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.config import output_path
-from civicpanel.operators import counts, nearby, report, versions
-from civicpanel.operators.clean import conform_incidents
-from civicpanel.plans.cleaning import cleaned_requests
+from civicpanel.config import new_path, output_path
+from civicpanel.operators import addresses, backlog, counts, hot_spots, lead_lag, level_shifts, locate, nearby, nearest, nowcast
+from civicpanel.operators import report, versions
+from civicpanel.operators.clean import conform_incidents, conform_requests
+from civicpanel.plans.cleaning import cleaned_incidents, cleaned_requests
 from civicpanel.plans.panel import daily_panel
 from civicpanel.sources.sinks import written
 from civicpanel.sources.tables import read_table
@@ -59,3 +60,62 @@ def complaint_offence_correlation(spark: SparkSession, base_dir: str) -> DataFra
     return report.pair_correlations(complaints, offences, cells).toDF(
         "complaint_type", "offence", "request_total", "incident_total", "corr"
     )
+
+
+def latest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.dedupe_latest(read_table(spark, base_dir, "service_requests"))
+
+
+def open_request_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per borough and calendar day: requests opened, closed and still open at its end."""
+    flow = backlog.daily_flow(latest_requests(spark, base_dir))
+    return backlog.open_backlog(written(flow, output_path(spark, base_dir, "request_flow")))
+
+
+def arrest_hot_spots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid cells in and around which arrests crowd, linked to spots, with the requests made there."""
+    arrests = read_table(spark, base_dir, "arrests").dropDuplicates(["arrest_key"])
+    return hot_spots.hot_spots(arrests, latest_requests(spark, base_dir))
+
+
+def precinct_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests and arrests per day and police precinct; a request counts where the nearest arrest does."""
+    folder = new_path(spark, "precinct_panel")
+    return nearest.precinct_panel(
+        latest_requests(spark, base_dir), read_table(spark, base_dir, "arrests"), lambda df, name: written(df, f"{folder}/{name}")
+    )
+
+
+def active_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and borough of the panel: requests with an address and different addresses in the
+    28 days up to it, from one stored summary per day and borough."""
+    requests = read_table(spark, base_dir, "service_requests")
+    summaries = written(addresses.daily_summaries(requests), output_path(spark, base_dir, "address_summaries"))
+    cells = conform_requests(requests).where("event_day is not null").select(*counts.CELL).distinct()
+    return addresses.recent_addresses(summaries, cells)
+
+
+def complaint_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per complaint type: the spans of months in which its volume kept to one level."""
+    requests = conform_requests(latest_requests(spark, base_dir))
+    return level_shifts.level_shifts(requests.withColumn("complaint_type", counts.normalised_type()))
+
+
+def lead_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per borough known to both feeds: how daily requests correlate with the arrests up to 14 days
+    earlier or later."""
+    requests, incidents = cleaned_requests(spark, base_dir), cleaned_incidents(spark, base_dir)
+    shared = requests.select("area").distinct().join(incidents.select("area").distinct(), "area")
+    return lead_lag.lead_lag_correlation(counts.all_cells(requests, incidents).join(shared, "area", "left_semi"))
+
+
+def locate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests without a position, with that of the nearest house on the same street."""
+    return locate.locate_requests(latest_requests(spark, base_dir))
+
+
+def nowcast_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and month: events landed before 2022, their estimated final number, and that number."""
+    requests = nowcast.first_landings(read_table(spark, base_dir, "service_requests"), "unique_key", "created_date")
+    incidents = nowcast.first_landings(read_table(spark, base_dir, "arrests"), "arrest_key", "arrest_date")
+    return nowcast.nowcast(requests.withColumn("feed", F.lit("requests")).union(incidents.withColumn("feed", F.lit("incidents"))))

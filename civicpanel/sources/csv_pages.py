@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from civicpanel.config import new_path
 from civicpanel.sources.files import filesystem
+from civicpanel.sources.landing import header_names
 from civicpanel.sources.sinks import written
 
 READ_BYTES = 1 << 16
@@ -36,7 +37,7 @@ def _first_line(path: str) -> str | None:
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """(path, header) of every file under ``folder`` matching ``glob``."""
+    """``path``, ``header`` and its ``names`` of every file under ``folder`` matching ``glob``; an empty file has none."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
@@ -50,14 +51,16 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
             pdf["header"] = [_first_line(p) for p in pdf["path"]]
             yield pdf
 
-    return files.mapInPandas(heads, "path string, header string")
+    return files.mapInPandas(heads, "path string, header string").withColumn("names", header_names(F.col("header")))
 
 
-def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv") -> DataFrame:
+def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv",
+                   path_column: str | None = None) -> DataFrame:
     """All CSV files under ``folder`` as one table with the ``declared`` columns and types,
-    values matched to columns by header name. An empty field is null.
+    values matched to columns by header name. An empty field is null. With ``path_column`` each row
+    also has the path of its file.
     """
-    names = F.split("header", ",")
+    names = F.col("names")
     places = file_headers(spark, folder, glob).where(F.col("header").isNotNull()).select(
         F.col("path").alias("__path"),
         F.size(names).alias("__width"),
@@ -66,7 +69,8 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
     places = written(places, new_path(spark, "csv_places"))
     width = places.agg(F.max("__width")).first()[0]
     if width is None:
-        return spark.createDataFrame([], declared)
+        fields = [T.StructField(path_column, T.StringType())] if path_column else []
+        return spark.createDataFrame([], T.StructType(declared.fields + fields))
     values = [f"__{i}" for i in range(width)]
     rows = (
         spark.read.schema(T.StructType([T.StructField(v, T.StringType()) for v in values]))
@@ -86,4 +90,5 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
         text = F.when(place >= 0, F.nullif(F.get("__values", place.cast("int")), F.lit("")))
         return text.try_cast(field.dataType).alias(field.name)
 
-    return rows.join(places, "__path").select(*[value(i, f) for i, f in enumerate(declared.fields)])
+    path = [F.col("__path").alias(path_column)] if path_column else []
+    return rows.join(places, "__path").select(*[value(i, f) for i, f in enumerate(declared.fields)], *path)

@@ -5,9 +5,10 @@ folder on shared storage, and can be stopped and restarted at any point:
 
 * ``clean_requests_stream`` appends cleaned rows through Spark's file sink, whose
   commit log makes each micro-batch land exactly once.
-* ``records_stream`` and ``upsert_stream`` write each micro-batch to a folder named by
-  its batch id, replacing it if the batch is replayed after a failure, so a replay
-  never duplicates rows.
+* ``records_stream`` writes each micro-batch to a folder named by its batch id, replacing
+  it if the batch is replayed after a failure, so a replay never duplicates rows.
+* ``upsert_stream`` merges each micro-batch into one table of current requests and
+  rewrites only the partitions that it touches.
 * ``panel_stream`` keeps per-cell counts in Spark's state store (one entry per
   (day, area) cell, so the state is bounded by the calendar and the areas, never by
   the number of events). There is no watermark: a row that arrives years late still
@@ -24,6 +25,7 @@ from __future__ import annotations
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpanel.operators import versions
@@ -31,8 +33,9 @@ from civicpanel.operators.clean import conform_incidents, conform_requests
 from civicpanel.operators.counts import add_calendar
 from civicpanel.sources import records
 from civicpanel.sources.files import filesystem
+from civicpanel.sources.partition_updates import replace_partitions
 from civicpanel.sources.sinks import write_parquet
-from civicpanel.sources.tables import SCHEMAS
+from civicpanel.sources.tables import REQUEST_SCHEMA, SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 
@@ -137,69 +140,59 @@ def read_panel(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+KEYS_PER_PART = 1_000_000  # request numbers per partition of the current-state table
+PART = "key_range"
+
+
+def _current_schema() -> T.StructType:
+    added = [T.StructField("version_at", T.TimestampNTZType()), T.StructField("source", T.StringType()), T.StructField(PART, T.LongType())]
+    return T.StructType([*REQUEST_SCHEMA.fields, *added])
+
+
+def merge_versions(spark: SparkSession, batch: DataFrame, table: str, journal: str) -> None:
+    """Merges versions of requests into the current-state ``table``, where the newest of each stays.
+
+    Only the ranges of request numbers that occur in ``batch`` are rewritten; new requests have
+    neighbouring numbers. Merging the same versions again changes nothing.
+    """
+    batch = batch.where("unique_key is not null").withColumn(PART, F.floor(F.col("unique_key") / KEYS_PER_PART))
+    ranges = [r[PART] for r in batch.select(PART).distinct().collect()]  # one number per partition
+    if not ranges:
+        return
+
+    def merged() -> DataFrame:
+        held = spark.read.schema(_current_schema()).parquet(table).where(F.col(PART).isin(ranges))
+        rank = F.when(F.col("source") == "api", versions.SOURCE_RANK["api"]).otherwise(versions.SOURCE_RANK["landed"])
+        newest = versions.current_state(held.withColumn("source_rank", rank).unionByName(batch))
+        return newest.withColumn(PART, F.floor(F.col("unique_key") / KEYS_PER_PART))
+
+    replace_partitions(spark, table, [PART], journal, merged)
+
+
 def upsert_stream(spark: SparkSession, landed_source: str, records_source: str, out: str,
                   checkpoint: str, available_now: bool = True,
                   files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep the current-state request table up to date from landed copies and fetched records.
+    """Keep the current-state request table at ``out`` up to date from landed copies and fetched records.
 
-    Each micro-batch is reduced to its newest version per key and written as one batch
-    folder of a change log; ``read_current_state`` takes the newest version per key
-    over all batches, so the result does not depend on arrival order or restarts.
+    After each micro-batch the table has one row per request, its newest version so far, whatever
+    the order of arrival. A batch that was stopped halfway is finished when the stream restarts.
     """
     landed = read_arrivals(spark, landed_source, "service_requests", files_per_batch)
     fetched = records.parse_records(read_arrivals(spark, records_source, "api_records", files_per_batch))
     candidates = versions.upsert_candidates(landed, fetched)
+    fs, inner = filesystem(out)
+    if fs.get_file_info(inner).type == pafs.FileType.NotFound:
+        spark.createDataFrame([], _current_schema()).write.partitionBy(PART).parquet(out)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = versions.latest_per_key(
-            batch, "unique_key", ["version_at", "source_rank"], batch.columns
-        )
-        _write_batch(newest, out, batch_id)
+        batch.persist()
+        merge_versions(spark, batch, out, f"{checkpoint}-journal/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
 
     writer = candidates.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _finish(writer, available_now)
 
 
-SNAPSHOT_COLUMN = "through_batch"
-
-
-def _parts(folder: str, column: str) -> dict[int, bool]:
-    """Numbers of the ``column=N`` folders under ``folder``, and whether each was written to its end."""
-    fs, root = filesystem(folder)
-    listed = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    named = [i for i in listed if i.type == pafs.FileType.Directory and i.base_name.startswith(f"{column}=")]
-    ends = fs.get_file_info([f"{i.path}/_SUCCESS" for i in named]) if named else []
-    return {int(i.base_name.split("=")[1]): end.type == pafs.FileType.File for i, end in zip(named, ends)}
-
-
-def _merged_candidates(spark: SparkSession, out: str, snapshots: str | None) -> tuple[DataFrame, int, int]:
-    """The newest complete snapshot and the complete batches after it, with the last batch that
-    the snapshot covers and the last one of all. A batch still being written, and any after it, wait."""
-    batches = _parts(out, BATCH_COLUMN)
-    open_ = [n for n, complete in batches.items() if not complete]
-    last = max([n for n in batches if n < min(open_, default=n + 1)], default=-1)
-    covered = max([n for n, complete in _parts(snapshots, SNAPSHOT_COLUMN).items() if complete], default=-1) if snapshots else -1
-    merged = spark.read.parquet(out).where(F.col(BATCH_COLUMN).between(covered + 1, last)).drop(BATCH_COLUMN)
-    if covered >= 0:
-        merged = spark.read.parquet(f"{snapshots}/{SNAPSHOT_COLUMN}={covered}").unionByName(merged)
-    return merged, covered, last
-
-
-def read_current_state(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
-    """The current-state table: the newest version of each request, from the newest
-    snapshot (if ``snapshots`` holds one) and the change-log batches after it."""
-    merged, _, _ = _merged_candidates(spark, out, snapshots)
-    return versions.current_state(merged)
-
-
-def compact_current_state(spark: SparkSession, out: str, snapshots: str) -> int:
-    """Fold the change log into a new snapshot of the current state, so later reads
-    merge the snapshot with only the batches written after it. Returns the last batch
-    id the snapshot covers. Earlier snapshots and batches are left in place. It may run beside
-    the stream, and a snapshot that was not finished is never read."""
-    merged, covered, newest_batch = _merged_candidates(spark, out, snapshots)
-    if newest_batch <= covered:
-        return covered
-    state = versions.current_state(merged, keep_rank=True)
-    write_parquet(state, f"{snapshots}/{SNAPSHOT_COLUMN}={newest_batch}")
-    return newest_batch
+def read_current_state(spark: SparkSession, out: str) -> DataFrame:
+    """The current-state table as ``upsert_stream`` keeps it."""
+    return spark.read.schema(_current_schema()).parquet(out).drop(PART)

@@ -17,6 +17,12 @@ JOBS = {
     "requests_near_arrests": reporting.requests_near_arrests,
     "complaint_offence_correlation": reporting.complaint_offence_correlation,
     "reconcile_landing": landing.reconcile_landing,
+    "open_request_backlog": reporting.open_request_backlog,
+    "arrest_hot_spots": reporting.arrest_hot_spots,
+    "precinct_panel": reporting.precinct_panel,
+    "locate_requests": reporting.locate_requests,
+    "nowcast_month_counts": reporting.nowcast_month_counts,
+    "request_history": versions.request_history,
 }
 
 
@@ -46,6 +52,26 @@ def test_folded_records_equal_a_recount(spark, odd_dir, scratch):
     assert stored.exceptAll(recount).isEmpty() and recount.exceptAll(stored).isEmpty()
 
 
+def test_folding_the_same_records_again_changes_nothing(spark, odd_dir, scratch):
+    from civicpanel.sources.records import parse_records
+    from civicpanel.sources.sinks import write_by_month
+    from civicpanel.sources.tables import read_table
+
+    landed, raw = (read_table(spark, odd_dir, t) for t in ("service_requests", "api_records"))
+    write_by_month(versions.request_cells(versions.dedupe_requests(spark, odd_dir)), f"{scratch}/counts")
+    records = parse_records(raw)
+
+    def fold(some):
+        return versions.fold_records(spark, landed, some, f"{scratch}/counts", f"{scratch}/work").count()
+
+    early = records.where("fetch_id % 2 = 0")
+    assert fold(early) > 0 and fold(early) == 0
+    assert fold(records) > 0 and fold(records) == 0 and fold(early) == 0
+    recount = versions.request_cells(versions.upsert_request_records(spark, odd_dir, f"{scratch}/upserted"))
+    stored = read_by_month(spark, f"{scratch}/counts", versions.PANEL_COLUMNS).where("request_count > 0")
+    assert stored.exceptAll(recount).isEmpty() and recount.exceptAll(stored).isEmpty()
+
+
 def test_refreshing_an_emptied_month_removes_its_rows(spark, sf_small, scratch):
     raw = spark.read.parquet(os.path.join(sf_small, "service_requests.parquet"))
     raw.write.parquet(f"{scratch}/before/service_requests.parquet")
