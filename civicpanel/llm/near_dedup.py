@@ -8,7 +8,9 @@ two documents share a register with probability equal to their weighted Jaccard
 Points later than every register's current one can't matter, which ends each process early.
 
 Equal bags of runs collapse into one representative first. Registers are then cut into
-bands, documents that share a band are compared exactly, and linked ones form classes.
+bands. Documents that share a band, directly or through others, form a cluster, and the texts of
+each cluster come together to be compared exactly. Only as many links as hold its classes
+together leave a cluster, so a group of copies costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -25,10 +27,8 @@ from civicpanel.llm.words import chunks, mix, shingles, space_table
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 32, 6  # two texts at 0.8 share no band with probability 6e-5
-LEADERS = 4  # members of a bucket, on average, that are compared with all others at first
-PAIRS = 1000  # pairs whose bags are compared at once
-GROWTH = 64  # how many times more in each further round
+BANDS, ROWS = 24, 8  # two texts at 0.8 share a band with probability 0.988, at 0.85 with 0.9993
+BLOCK_RUNS = 1_000_000  # word runs of a cluster that are compared as one block
 _STRIP, _STEP, _PLACE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA0761D6478BD642F)
 
 
@@ -71,8 +71,8 @@ def signatures(text: np.ndarray, item: np.ndarray, weight: np.ndarray, texts: in
 
 
 def _sketches(texts: list[str], inside: np.ndarray) -> dict[str, list]:
-    """Per text: a 128-bit print of its bag of word runs (none without words), their number,
-    one hash per band, and one byte per register."""
+    """Per text: a 128-bit print of its bag of word runs (none without words), their number and
+    one hash per band."""
     text, run, weight = shingles(texts, inside, WORDS)
     first = signatures(text, run, weight, len(texts), BANDS * ROWS)
     values = mix(first.view(np.uint64)).reshape(len(texts), BANDS, ROWS)
@@ -84,130 +84,105 @@ def _sketches(texts: list[str], inside: np.ndarray) -> dict[str, list]:
     for k, salt in enumerate((_STEP, _PLACE)):
         np.add.at(bag[:, k], text, mix(run ^ salt) * (mix(weight.astype(np.uint64) + salt) | np.uint64(1)))
     some = np.bincount(text, minlength=len(texts)) > 0
-    registers = values.reshape(len(texts), -1).astype(np.uint8)  # the lowest byte of each
     return {
         "bag": [b.tobytes() if s else None for b, s in zip(bag, some)],
         "runs": np.bincount(text, weight, len(texts)).astype(np.int64),
         "bands": list(bands),
-        "registers": [r.tobytes() for r in registers],
     }
 
 
-def bag_elements(texts: list[str], inside: np.ndarray) -> list[bytes]:
+def bag_elements(texts: list[str], inside: np.ndarray) -> list[np.ndarray]:
     """Per text one 64-bit hash for each occurrence of each word run: a bag as a set."""
     text, run, weight = shingles([t.lower() for t in texts], inside, WORDS)
     nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
     element = mix(np.repeat(run, weight) + nth.astype(np.uint64) * _STRIP)
     owner = np.repeat(text, weight)
     order = np.argsort(owner, kind="stable")
-    ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
-    return [e.tobytes() for e in np.split(element[order], ends)]
+    return np.split(element[order], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
 
 
-def bag_similarity(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Weighted Jaccard similarity of paired bags (see ``bag_elements``); 0 for two empty ones.
+def spanning_links(bags: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
+    """Links (i, j) of similarity ``SIMILARITY`` or more that join the same classes as all such links do.
 
-    Elements are compared by 44 bits beside the number of their pair, which at most 2**20 pairs have.
+    Where ``side`` has two values, only bags of different sides are compared.
     """
-    keys, sizes = [], []
-    for side in (left, right):
-        size = np.fromiter(map(len, side), np.int64, len(side)) // 8
-        pair = np.repeat(np.arange(len(side), dtype=np.uint64), size)
-        keys.append((pair << np.uint64(44)) | (np.frombuffer(b"".join(side), np.uint64) >> np.uint64(20)))
-        sizes.append(size)
-    key = np.sort(np.concatenate(keys))
-    shared = key[1:][key[1:] == key[:-1]] >> np.uint64(44)
-    common = np.bincount(shared.astype(np.int64), minlength=len(left))
-    either = sizes[0] + sizes[1] - common
-    return np.divide(common, either, out=np.zeros(len(left)), where=either > 0)
-
-
-def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose registers agree often enough for a similarity of ``SIMILARITY``.
-
-    At that similarity agreement falls below the bound less than once in 100 million pairs.
+    sizes = np.fromiter(map(len, bags), np.int64, len(bags))
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    _, element = np.unique(np.concatenate(bags), return_inverse=True)
+    holders = owner[np.argsort(element, kind="stable")]  # the bags that hold each element, one element after another
+    first = np.concatenate([[0], np.cumsum(np.bincount(element))])
+    own = np.split(element, np.cumsum(sizes)[:-1])
+    crossed, group, links = side.min() != side.max(), np.arange(len(bags)), []
+    for i in range(len(bags)):
+        other = group != group[i]
+        other[: i + 1] = False
+        if crossed:
+            other &= side != side[i]
+        # the smaller bag divided by the larger is the most that their similarity can be
+        other &= np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i])
+        if not other.any():
+            continue
+        begin, count = first[own[i]], first[own[i] + 1] - first[own[i]]
+        row = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        common = np.bincount(holders[row], minlength=len(bags))
+        for j in np.flatnonzero(other & (common >= SIMILARITY * (sizes + sizes[i] - common) - 1e-9)).tolist():
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                links.append((i, j))
+    return links
+
+
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """``clusters`` (``doc_id``, ``runs``, ``cluster``) dealt to groups in which every two documents of a
+    cluster meet: ``doc_id``, ``cluster``, ``low``, ``high`` and ``block``.
+
+    A cluster of up to ``BLOCK_RUNS`` is one group. A larger one is cut into blocks by a hash, and
+    each two of them make a group, so that no task holds more than two blocks.
     """
-    registers = BANDS * ROWS
-    bound = registers * SIMILARITY - 6 * np.sqrt(registers * SIMILARITY * (1 - SIMILARITY))
-
-    def agree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, registers) for c in ("left", "right"))
-            yield batch.loc[(left == right).sum(axis=1) >= bound, ["a", "b"]]
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("runs") / BLOCK_RUNS).alias("blocks"))
+    dealt = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "doc_id", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block"
+    )
 
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("registers").alias("left"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("registers").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInPandas(agree, "a long, b long")
 
+def _linked(grouped: DataFrame) -> DataFrame:
+    """Spanning links (``a``, ``b``) of the texts in each group (``cluster``, ``low``, ``high``)."""
+    key = ["cluster", "low", "high"]
 
-def _elements(texts: DataFrame) -> DataFrame:
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        inside = space_table()
-        for batch in batches:
-            found = [e for c in chunks(batch["text"].tolist()) for e in bag_elements(batch["text"].iloc[c].tolist(), inside)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": found})
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inside, open_, held = space_table(), None, []
 
-    return texts.mapInPandas(split, "doc_id long, bag binary")
+        def links() -> pd.DataFrame:
+            ids, sides, bags = zip(*held)
+            return pd.DataFrame([(ids[i], ids[j]) for i, j in spanning_links(list(bags), np.array(sides))], columns=["a", "b"], dtype="int64")
 
-
-def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the exact ``similarity`` of their ``bags``."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), PAIRS):
-                part = batch.iloc[first : first + PAIRS]
-                yield part[["a", "b"]].assign(similarity=bag_similarity(part["left"].tolist(), part["right"].tolist()))
+            texts = batch["text"].tolist()
+            bags = (bag for c in chunks(texts) for bag in bag_elements(texts[c], inside))
+            for *group, doc_id, block, bag in zip(*[batch[c] for c in [*key, "doc_id", "block"]], bags):
+                if group != open_ and held:
+                    yield links()
+                    held = []
+                open_ = group
+                held.append((doc_id, block, bag))
+        if held:
+            yield links()
 
-    left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("left"))
-    right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInPandas(compare, "a long, b long, similarity double")
+    return grouped.repartition(*key).sortWithinPartitions(*key).mapInPandas(link, "a long, b long")
 
 
 def _classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components (``id``, ``root``) of documents (``doc_id``, ``bands``) that share a band and are similar.
-
-    In each bucket a few leaders, picked by a hash of their id, are compared with all members.
-    A bucket whose members are then all in one component is finished, as further links can't
-    change it; a large group of copies ends here. The others go on with ever more leaders, and
-    only compare members of different components, each pair in the first band that it shares,
-    until all pairs are covered.
-    """
-    buckets = sketches.select("doc_id", "runs", F.posexplode("bands").alias("at", "bucket")).distinct()
-    sized = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53) * F.col("size")
-    members = stored(
-        buckets.join(sized, "bucket").select("bucket", "at", "doc_id", "runs", "size", rank.alias("rank"), F.col("doc_id").alias("root")),
-        "members",
+    """Components (``id``, ``root``) of similar documents among ``sketches`` (``doc_id``, ``runs``, ``bands``)."""
+    buckets = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last")
+    near = components(buckets.join(shared, "bucket").select("a", F.col("doc_id").alias("b")))
+    # the smallest document of a cluster has no row of its own
+    members = near.select(F.col("id").alias("doc_id"), F.col("root").alias("cluster")).union(
+        near.select("root", "root").distinct()
     )
-    bags = stored(_elements(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "bags")
-    most = members.agg(F.max("size")).first()[0] or 0
-    found, done, leaders, new = None, 0, LEADERS, F.lit(True)
-    while True:
-        rest = members.where(F.col("rank") >= done)
-        leading = rest.where(F.col("rank") < leaders).drop("at", "size", "rank").withColumnsRenamed(
-            {"doc_id": "a", "root": "ours", "bands": "our_bands", "runs": "our_runs"}
-        )
-        # the smaller bag divided by the larger is the most that their similarity can be
-        fits = F.least("runs", "our_runs") >= SIMILARITY * F.greatest("runs", "our_runs")
-        pairs = leading.join(rest, "bucket").where((F.col("ours") != F.col("root")) & fits & new).select(
-            F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")
-        )
-        links = stored(_compared(_alike(pairs.distinct(), sketches), bags), "compared").where(F.col("similarity") >= SIMILARITY)
-        found = links.select("a", "b") if found is None else found.union(links.select("a", "b"))
-        roots = components(found)
-        if leaders >= most:
-            return roots
-        moved = members.drop("root", "bands").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-            "root", F.coalesce("root", "doc_id")
-        )
-        apart = moved.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        open_ = moved.join(apart.select("bucket"), "bucket", "left_semi")
-        members = stored(open_.join(sketches.select("doc_id", "bands").distinct(), "doc_id"), "members")
-        if members.isEmpty():
-            return roots
-        done, leaders = leaders, GROWTH * leaders
-        new = F.expr("not arrays_overlap(slice(our_bands, 1, at), slice(bands, 1, at))")
+    groups = _blocks(sketches.select("doc_id", "runs").distinct().join(members, "doc_id"))
+    return components(_linked(texts.join(groups, "doc_id")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -223,11 +198,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside = space_table()
         for batch in batches:
-            lower = [t.lower() for t in batch["text"]]
-            for c in chunks(lower):
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[c].to_numpy(), **_sketches(lower[c], inside)})
+            texts = batch["text"].tolist()
+            for c in chunks(texts):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[c].to_numpy(), **_sketches([t.lower() for t in texts[c]], inside)})
 
-    schema = "doc_id long, bag binary, runs long, bands array<long>, registers binary"
+    schema = "doc_id long, bag binary, runs long, bands array<long>"
     sketches = stored(texts.mapInPandas(sketch, schema), "sketches")
     alike = sketches.where("bag is not null").groupBy("bag").agg(F.min("doc_id").alias("first"))
     chosen = sketches.join(alike.select(F.col("first").alias("doc_id"), "bag"), ["doc_id", "bag"])
