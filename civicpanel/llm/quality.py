@@ -93,6 +93,8 @@ def _fit(view: Sparse, label: np.ndarray, start: np.ndarray | None = None) -> np
         theta = theta - RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-7)
     return theta
 
+PARTS = 64  # that a task's counts are cut into, each added up in a task of its own
+
 
 class Model(NamedTuple):
     text: np.ndarray
@@ -196,12 +198,19 @@ def _totals(features: DataFrame) -> Totals:
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held = sum(count(b) for b in batches if len(b))
             if np.ndim(held):
-                place = np.flatnonzero(held)
-                yield pd.DataFrame({"place": place, "n": held.ravel()[place]})
+                parts = np.array_split(held.ravel().astype("<i8"), PARTS)
+                yield pd.DataFrame({"part": range(PARTS), "counts": [p.tobytes() for p in parts]})
+
+        def join(rows: pd.DataFrame) -> pd.DataFrame:
+            counts = sum(np.frombuffer(c, "<i8") for c in rows["counts"])
+            return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [counts.tobytes()]})
 
-        sums = features.mapInPandas(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        schema = "part int, counts binary"
+        sums = features.mapInPandas(add, schema).groupBy("part").applyInPandas(join, schema).collect()
         counts = count(pd.DataFrame({"doc_id": np.zeros(0, np.int64), "bucket": [], "value": [], "page": []}))
-        counts.ravel()[sums["place"].to_numpy(np.int64)] = sums["n"]
+        if sums:
+            flat = np.frombuffer(b"".join(r.counts for r in sorted(sums, key=lambda r: r.part)), "<i8")
+            counts = flat.reshape(counts.shape).copy()
         return counts
 
     return total
@@ -250,8 +259,9 @@ def fit_documents(docs: DataFrame, labels: DataFrame) -> Model:
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).where(~held_out())
     chosen = ids.join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     rows = _columns(docs).join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
-    free = _columns(docs).where(~held_out()).join(marks.select("doc_id"), "doc_id", "left_anti")
-    features = stored(free.mapInPandas(_features, FEATURES), "features")
+    features = stored(_columns(docs).where(~held_out()).mapInPandas(_features, FEATURES), "features")
+    # the same join at every size: features are much smaller than the texts, labels may be many
+    features = stored(features.join(marks.select("doc_id").hint("merge"), "doc_id", "left_anti"), "unlabelled")
     return _co_train(rows, rows["quality"].to_numpy(float), _totals(features))
 
 
