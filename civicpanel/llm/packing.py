@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,9 +27,37 @@ CAPACITY = 1024
 MERGED = 16  # groups merged per round, and so the most bins one group can complete in others
 END_ID = 2
 # how the byte-level vocabulary splits texts before merging
+SPACES = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_RUN = re.compile(SPACES + "{1000,}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class ByteEncoder:
+    """Ids of texts by a byte-pair rank file.
+
+    The split pattern looks back over every character of a run of white space, which fails on
+    very long ones. Such a run is one piece anyhow, but for its last character if text follows.
+    """
+
+    def __init__(self, ranks: str):
+        import tiktoken
+
+        with open(ranks, "rb") as lines:
+            table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.split, self.whole = (
+            tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=table, special_tokens={}) for pattern in (SPLIT, r"[\s\S]+")
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, done = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.split.encode_to_numpy(text[done : run.start()], disallowed_special=()),
+                      self.whole.encode_to_numpy(text[run.start() : end], disallowed_special=())]
+            done = end
+        return np.concatenate([*parts, self.split.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids per document, ended by ``end_id``, as pieces of at most ``capacity`` tokens.
 
@@ -38,16 +67,12 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        with open(ranks, "rb") as lines:
-            table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        coding = ByteEncoder(ranks)
         end = np.array([end_id], "<u4")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.concatenate([coding.encode_to_numpy(text, disallowed_special=()), end])
+                ids = np.concatenate([coding.encode(text), end])
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, i, j - i, ids[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges, edges[1:]))]
@@ -94,9 +119,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``items`` with ``sequence_id`` and ``offset`` (place in the sequence, without gaps).
 
     ``items`` has any columns and an integer ``length`` from 1 to ``capacity``. An empty
-    table stays empty.
+    table stays empty. Columns named like the two results are replaced.
     """
-    own = ["sequence_id", "offset", "part", "fill", "open"]
+    own = ["sequence_id", "offset"]
     kept = [c for c in items.columns if c not in own]
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,8 +129,8 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         if rows:
             rows = pd.concat(rows, ignore_index=True)
             place, offset, fill = best_fit(rows["length"].to_numpy(), capacity)
-            yield rows.assign(sequence_id=(part << 32) + place, offset=offset, part=part,
-                              fill=fill[place], open=_emptiest(fill)[place])
+            yield rows.assign(sequence_id=(part << 32) + place, offset=offset, __part=part,
+                              __fill=fill[place], __open=_emptiest(fill)[place])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         place, offset, fill = best_fit(rows["fill"].to_numpy(), capacity)
@@ -118,14 +143,14 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema if f.name in kept)
     placed = stored(
         items.select(*kept).mapInPandas(
-            local, f"{types}, sequence_id long, offset long, part int, fill long, open boolean"
+            local, f"{types}, sequence_id long, offset long, __part int, __fill long, __open boolean"
         ),
         "packed",
     )
     bins = placed.where("offset = 0").select(
-        "part", "fill", "open", F.expr("array(struct(sequence_id as bin, 0L as at))").alias("bins")
+        F.col("__part").alias("part"), F.col("__fill").alias("fill"), F.col("__open").alias("open"), F.expr("array(struct(sequence_id as bin, 0L as at))").alias("bins")
     )
-    rounds, groups = [], (placed.agg(F.max("part")).first()[0] or 0) + 1
+    rounds, groups = [], (placed.agg(F.max("__part")).first()[0] or 0) + 1
     while groups > 1:
         merged = bins.where("open").groupBy(F.floor(F.col("part") / MERGED)).applyInPandas(
             merge, "part int, fill long, open boolean, bins array<struct<bin:long,at:long>>"
