@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpanel.llm.common import keyed_texts, read_table
@@ -98,6 +99,8 @@ def _key_end(text: str, first: re.Match) -> int | None:
     head = _decode(first[0][:8])
     if head[0] == 0x30:
         left = -(-_sequence_size(head) * 4 // 3) - len(first[0])
+        if left > len(text) - end:  # random text that claims to be longer than there is
+            return None
         while left > 0 and (line := NEXT_LINE.match(text, end)):
             lines.append(line[1])
             left, end = left - len(line[1]), line.end()
@@ -170,11 +173,13 @@ def redacted(text: str, mark: str = REDACTED) -> str:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with secrets in ``text`` replaced; null texts stay null, other columns as they are."""
 
-    def redact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(text=[None if t is None else redacted(t) for t in batch["text"]])
+            place, texts = batch.schema.get_field_index("text"), batch.column("text")
+            clean = [None if t is None else redacted(t) for t in texts.to_pylist()]
+            yield batch.set_column(place, "text", pa.array(clean, texts.type))
 
-    return docs.mapInPandas(redact, docs.schema)
+    return docs.mapInArrow(redact, docs.schema)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,14 +165,15 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text scores below 0.5."""
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            texts = [t or "" for t in batch.column("text").to_pylist()]
             for c in chunks(texts):
-                yield batch.iloc[c][score_texts(texts[c], model, letters)[0] < 0.5]
+                clean = score_texts(texts[c], model, letters)[0] < 0.5
+                yield batch.slice(c.start, c.stop - c.start).filter(pa.array(clean))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import random
 import shutil
 import subprocess
+import time
 import zlib
 
 import numpy as np
@@ -60,7 +61,9 @@ def bag(text):
     return collections.Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else collections.Counter()
 
 
-def test_near_copies(docs):
+@pytest.mark.parametrize("block", [1_000_000, 500])
+def test_near_copies(docs, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_RUNS", block)
     bags = {i: bag(t) for i, t in texts_by_id(docs).items()}
     root = {i: i for i in bags}
     for i in sorted(bags):
@@ -83,6 +86,35 @@ def test_signatures_estimate_weighted_similarity():
     assert (first[0] == first[1]).mean() == pytest.approx(np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.015)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_very_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+
+    coder = packing.ByteEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 5000 + "b", "\n" * 3000, " \n" * 2000 + " x" + "\t" * 1000 + "1", "a" + " " * 2_000_000 + " b"):
+        assert coder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_base64_takes_time_in_proportion():
+    lines = [base64.b64encode(random.Random(i).randbytes(48)).decode() for i in range(60_000)]
+    start = time.perf_counter()
+    secret_scan.find_secrets("\n".join(lines[:15_000]))
+    short = time.perf_counter() - start
+    secret_scan.find_secrets("\n".join(lines))
+    assert time.perf_counter() - start - short < 12 * short
+
+
+def test_chosen_documents_are_read_by_their_ends(spark, docs, scratch):
+    if not TOKENIZERS:
+        pytest.skip("needs tokenizer files")
+    token_store.write_tokens(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json"), f"{scratch}/t")
+    everything = sorted((r.doc_id, bytes(r.ids)) for r in token_store.read_tokens(spark, f"{scratch}/t").collect())
+    chosen = [0, 2, 7, 44, 99_999]
+    got = sorted((r.doc_id, bytes(r.ids)) for r in token_store.read_chosen(spark, f"{scratch}/t", chosen).collect())
+    assert got == [r for r in everything if r[0] in chosen] and len(got) == 5  # one of the rows is repeated
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(50, 40), (40, 45), (7, 7), (30, 31), (31, 30)]
     got = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
