@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each write a table.
 
 A stage takes (session, documents, folder of the input tables) and returns a table; all but
-the last return documents again, with the same columns and ``row_key``. The first stage gives
+the last return documents again, with the same columns and ``__row_key``. The first stage gives
 every row such a key of its own, as ids can be missing or stand for several texts.
 """
 
@@ -19,7 +19,7 @@ from civicpanel.llm.common import read_table, stored
 cloudpickle.register_pickle_by_value(civicpanel)
 
 
-ROW = "row_key"
+ROW = "__row_key"  # reserved: an input column of this name is replaced
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
