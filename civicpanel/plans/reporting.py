@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from civicpanel.config import new_path, output_path
 from civicpanel.operators import addresses, backlog, counts, hot_spots, lead_lag, level_shifts, locate, nearby, nearest, nowcast
-from civicpanel.operators import report, versions
-from civicpanel.operators.clean import conform_incidents, conform_requests
+from civicpanel.operators import patterns, report, versions
+from civicpanel.operators.clean import UNKNOWN, conform_incidents, conform_requests
 from civicpanel.plans.cleaning import cleaned_incidents, cleaned_requests
 from civicpanel.plans.panel import daily_panel
 from civicpanel.sources.sinks import written
@@ -119,3 +119,14 @@ def nowcast_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = nowcast.first_landings(read_table(spark, base_dir, "service_requests"), "unique_key", "created_date")
     incidents = nowcast.first_landings(read_table(spark, base_dir, "arrests"), "arrest_key", "arrest_date")
     return nowcast.nowcast(requests.withColumn("feed", F.lit("requests")).union(incidents.withColumn("feed", F.lit("incidents"))))
+
+
+def complaint_patterns_before_arrests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successions of complaint types that recur near arrests in the week before, with how many
+    arrests show each before and after."""
+    latest = latest_requests(spark, base_dir).withColumn("complaint_type", F.coalesce("complaint_type", F.lit(UNKNOWN)))
+    folder = new_path(spark, "complaint_patterns")
+    return patterns.complaint_patterns(
+        latest.withColumn("complaint_type", counts.normalised_type()), read_table(spark, base_dir, "arrests"),
+        lambda df, name: written(df, f"{folder}/{name}"),
+    )
