@@ -181,4 +181,5 @@ def packed_documents(spark: SparkSession, folder: str, ranks: str | None = None)
 def packed(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Tokenizes and packs ``docs``; ``ranks`` defaults to the byte-level file in ``TOKENIZER_DIR``."""
     pieces = token_pieces(docs, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    # written first, as tokenizing and packing in one stage would hold two Python workers per task
+    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
