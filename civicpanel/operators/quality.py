@@ -63,19 +63,24 @@ def null_token_counts(df: DataFrame, table_name: str, tokens: list[str] | None =
     )
 
 
-def duplicate_keys(df: DataFrame, key: str, feed: str) -> DataFrame:
-    """Keys held by two or more rows, with how many distinct full rows they hold.
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys held by two or more rows, and by how many; reads the key column only."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value"))
+    return counts.agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+
+
+def duplicate_keys(df: DataFrame, key: str, feed: str, repeated: DataFrame) -> DataFrame:
+    """How many distinct full rows each of the ``repeated_keys`` holds.
 
     ``distinct_rows`` compares every column, nulls equal to nulls; 1 means exact copies.
-    Spark plans the distinct count as two partial aggregations, so a hot key is
-    reduced map-side before any shuffle.
+    Pass ``repeated`` as a written table: Spark then sees how few keys repeat, and the full
+    rows of all others drop out before anything is shuffled.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
+    rows = df.select(F.col(key).alias("key_value"), F.struct(*df.columns).alias("row"))
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(row).alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
+        rows.join(repeated, "key_value")
+        .groupBy("key_value", "row_count")
+        .agg(F.count_distinct("row").alias("distinct_rows"))
         .select(F.lit(feed).alias("feed"), "key_value", "row_count", "distinct_rows")
     )
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicpanel.config import new_path
 from civicpanel.functions.codes import recode_with_table
 from civicpanel.operators import quality
 from civicpanel.plans.cleaning import cleaned_incidents, cleaned_requests
+from civicpanel.sources.sinks import written
 from civicpanel.sources.tables import read_table
 
 REQUEST_PROFILE_COLUMNS = ["unique_key", "created_date", "complaint_type", "incident_zip", "city", "borough"]
@@ -37,10 +39,13 @@ def null_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys held by several raw rows in either feed: copies versus differing versions."""
-    req = quality.duplicate_keys(read_table(spark, base_dir, "service_requests"), "unique_key", "requests")
-    inc = quality.duplicate_keys(read_table(spark, base_dir, "arrests"), "arrest_key", "incidents")
-    return req.unionByName(inc)
+    """Keys held by more than one raw row in either feed, copies told from versions."""
+    feeds = []
+    for table, key, feed in (("service_requests", "unique_key", "requests"), ("arrests", "arrest_key", "incidents")):
+        rows = read_table(spark, base_dir, table)
+        repeated = written(quality.repeated_keys(rows, key), new_path(spark, "repeated_keys"))
+        feeds.append(quality.duplicate_keys(rows, key, feed, repeated))
+    return feeds[0].unionByName(feeds[1])
 
 
 def monthly_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:

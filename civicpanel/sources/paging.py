@@ -18,6 +18,8 @@ Every step is distributed; the only table joined back is the small per-range one
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,16 +56,41 @@ def plan_pages(counts: DataFrame, page_size: int = PAGE_SIZE, name_format: str =
     )
 
 
-def ordered_positions(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None
-) -> DataFrame:
-    """Add ``position``: the 1-based rank of each row within its group in ``order_cols``
-    order (rows equal in all order columns get distinct, interchangeable positions).
+class OrderedRows(NamedTuple):
+    """Rows in a fixed order, cut into ranges whose places are known.
+
+    It is made once and can then be read any number of times, whole or page by page.
+    """
+
+    rows: DataFrame
+    starts: DataFrame  # per group and range: rows before it, and its size
+    group_cols: list[str]
+    order_cols: list[str]
+
+    def positions(self, page_offset: int = 0, limit: int | None = None) -> DataFrame:
+        """The rows with their 1-based ``position`` in their group, or only those at positions
+        ``page_offset + 1 .. page_offset + limit``. Ranges outside a page aren't sorted again."""
+        starts, position = self.starts, F.col("position")
+        wanted = position > page_offset
+        if limit is not None:
+            starts = starts.where(F.col("__start") < page_offset + limit)
+            wanted &= position <= page_offset + limit
+        starts = starts.where(F.col("__start") + F.col("__size") > page_offset).drop("__size")
+        local = Window.partitionBy(*self.group_cols, "__range").orderBy(*self.order_cols, "__row")
+        return (
+            self.rows.join(starts, [*self.group_cols, "__range"])
+            .withColumn("position", (F.col("__start") + F.row_number().over(local)).cast("bigint"))
+            .where(wanted)
+            .drop("__row", "__range", "__start")
+        )
+
+
+def order_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None) -> OrderedRows:
+    """``df`` ordered by ``order_cols`` within each group.
 
     Rows are tagged with a unique id, range-partitioned by (group, order columns, id)
     into ``partitions`` contiguous, evenly sized ranges and checkpointed so the ranges
-    stay fixed. Each range is then numbered by its own task and offset by the rows of
-    the ranges before it in the same group (a running sum over one row per range). The
+    stay fixed. The rows before each range are a running sum over one row per range. The
     id breaks ties, so even a group of identical copies holding a large share of the
     rows is spread over many ranges.
     """
@@ -77,13 +104,16 @@ def ordered_positions(
     sizes = ranged.groupBy(*group_cols, "__range").agg(F.count(F.lit(1)).alias("__size"))
     # one row per (group, range): a small table, numbered with a window per group
     before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
-    local = Window.partitionBy(*group_cols, "__range").orderBy(*order_cols, "__row")
-    return (
-        ranged.join(starts, [*group_cols, "__range"], "inner")
-        .withColumn("position", (F.col("__start") + F.row_number().over(local)).cast("bigint"))
-        .drop("__row", "__range", "__start")
-    )
+    starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    return OrderedRows(ranged, starts, group_cols, order_cols)
+
+
+def ordered_positions(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``position``: the 1-based rank of each row within its group in ``order_cols``
+    order (rows equal in all order columns get distinct, interchangeable positions)."""
+    return order_rows(df, group_cols, order_cols, partitions).positions()
 
 
 def month_rows(df: DataFrame, year: int, month: int, ts_col: str = "created_date") -> DataFrame:
@@ -91,18 +121,18 @@ def month_rows(df: DataFrame, year: int, month: int, ts_col: str = "created_date
     return df.where(month_range_filter(ts_col, year, month))
 
 
-def page_slice(
+def order_month(
     df: DataFrame,
     year: int,
     month: int,
-    page_offset: int = 0,
-    limit: int = PAGE_SIZE,
     ts_col: str = "created_date",
     order_cols: tuple[str, ...] = ("unique_key", "loaded_at"),
-) -> DataFrame:
-    """Rows of one month at positions ``page_offset + 1 .. page_offset + limit`` in
-    ``order_cols`` order, with their ``position``. The month filter reaches the scan."""
+) -> OrderedRows:
+    """One month in ``order_cols`` order, to serve all its pages from. The month filter reaches the scan."""
     rows = month_rows(df, year, month, ts_col).withColumn("__m", F.lit(1))
-    ranked = ordered_positions(rows, ["__m"], list(order_cols)).drop("__m")
-    pos = F.col("position")
-    return ranked.where((pos > page_offset) & (pos <= page_offset + limit))
+    return order_rows(rows, ["__m"], list(order_cols))
+
+
+def page_slice(month: OrderedRows, page_offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
+    """Rows of an ordered month at positions ``page_offset + 1 .. page_offset + limit``, with their ``position``."""
+    return month.positions(page_offset, limit).drop("__m")

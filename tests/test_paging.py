@@ -121,6 +121,17 @@ def test_positions_spread_a_hot_group_of_copies(spark):
     assert sorted(r.position for r in got if r.unique_key == 7) == list(range(1, 61))
 
 
+def test_pages_of_one_ordered_month_agree_with_sorting(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA).repartition(3)
+    month = paging.order_month(df, 2016, 7)
+    wanted = sorted((r[0], r[2]) for r in _rows() if r[1] is not None and (r[1].year, r[1].month) == (2016, 7))
+    for size in (1, 4, len(wanted) + 1):
+        for offset in range(0, len(wanted) + size, size):
+            page = paging.page_slice(month, offset, size).orderBy("position").collect()
+            assert [(r.unique_key, r.loaded_at) for r in page] == wanted[offset : offset + size]
+            assert [r.position for r in page] == list(range(offset + 1, offset + 1 + len(page)))
+
+
 class _StoppingSource:
     """A made-up remote month of 25 rows; page ``bad`` comes one row short, and fetches are noted."""
 

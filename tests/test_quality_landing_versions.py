@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from civicpanel.operators.quality import duplicate_keys, repeated_keys
 from civicpanel.plans import cleaning, landing, quality, versions
 from civicpanel.plans.sqlfiles import load_sql
 
@@ -35,7 +36,16 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), odd_dir, load_sql(name))
 
 
-@pytest.mark.parametrize("name", ["page_slice", "upsert_request_records", "landing_header_groups"])
+def test_hot_and_copied_keys_are_told_apart(spark):
+    """Made-up rows: a key with many copies, one with versions that differ in a null, single and missing keys."""
+    rows = [(1, "a", 0.0)] * 50 + [(2, "a", 1.0), (2, None, 1.0), (2, None, 1.0), (3, "a", 1.0), (None, "a", 1.0), (None, "a", 1.0)]
+    df = spark.createDataFrame(rows, "k long, text string, n double").repartition(4)
+    got = duplicate_keys(df, "k", "made up", repeated_keys(df, "k")).collect()
+    assert sorted(tuple(r) for r in got) == [("made up", 1, 50, 1), ("made up", 2, 3, 2)]
+    assert duplicate_keys(df.limit(0), "k", "made up", repeated_keys(df.limit(0), "k")).collect() == []
+
+
+@pytest.mark.parametrize("name", ["duplicate_keys", "page_slice", "upsert_request_records", "landing_header_groups"])
 def test_job_matches_sql_mid(spark, sf_mid, name):
     assert_same(JOBS[name](spark, sf_mid), sf_mid, load_sql(name))
 
