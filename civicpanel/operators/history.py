@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpanel.operators.clean import UNKNOWN
 from civicpanel.operators.versions import upsert_candidates
 from civicpanel.sources.tables import REQUEST_COLUMNS
 
@@ -47,3 +48,28 @@ def request_states(landed: DataFrame, fetched: DataFrame) -> DataFrame:
     return spans.where("next_version is null or next_start is not null").select(
         *REQUEST_COLUMNS, "valid_from", F.col("next_start").alias("valid_to")
     )
+
+
+def status_by_month(states: DataFrame) -> DataFrame:
+    """How many requests of each area had each status at the end of every month.
+
+    ``states`` comes from ``request_states``. A state enters the count of the month in which it
+    began and leaves it in the month in which the next one did, so each state costs two rows
+    however long it held. From then on there is one row per area, status and month. The last
+    month is the last in which any state began; months without such requests have no row.
+    """
+    changes = states.select(
+        F.coalesce("borough", F.lit(UNKNOWN)).alias("area"), F.coalesce("status", F.lit(UNKNOWN)).alias("status"),
+        F.explode(F.array(
+            F.struct(F.trunc("valid_from", "month").alias("month"), F.lit(1).alias("change")),
+            F.struct(F.trunc("valid_to", "month").alias("month"), F.lit(-1).alias("change")),
+        )).alias("e"),
+    ).select("area", "status", "e.*").where("month is not null").groupBy("area", "status", "month").agg(F.sum("change").alias("change"))
+    last = changes.agg(F.max("month")).scalar()
+    months = changes.groupBy("area", "status").agg(F.min("month").alias("first")).select(
+        "area", "status", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month")
+    )
+    so_far = Window.partitionBy("area", "status").orderBy("month")
+    return months.join(changes, ["area", "status", "month"], "left").select(
+        "area", "status", "month", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("requests")
+    ).where("requests > 0")

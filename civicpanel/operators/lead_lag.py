@@ -37,7 +37,7 @@ def lagged_correlations(cells: pd.DataFrame) -> pd.DataFrame:
     days = pd.date_range(FIRST_DAY, LAST_DAY)
     at = days.get_indexer(pd.to_datetime(cells["event_day"]))
     x, y = np.zeros(len(days)), np.zeros(len(days))
-    x[at], y[at] = cells["request_count"], cells["incident_count"]
+    x[at[at >= 0]], y[at[at >= 0]] = cells.loc[at >= 0, "request_count"], cells.loc[at >= 0, "incident_count"]
     x, y = _usual_removed(x, days), _usual_removed(y, days)
     month = ((days.year - days.year[0]) * 12 + days.month - 1).to_numpy()
     months = month.max() + 1
@@ -61,7 +61,9 @@ def lead_lag_correlation(cells: DataFrame) -> DataFrame:
     """Correlation of daily requests with the arrests up to 14 days later or earlier, per area.
 
     ``cells`` has one row per area and day with either count (see ``counts.all_cells``), in areas that
-    both feeds know. An area has at most as many rows as the calendar has days.
+    both feeds know. An area has at most as many rows as the calendar has days. One without events
+    in the range of days has no correlation, but keeps its rows.
     """
-    within = cells.where(F.col("event_day").between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")))
-    return within.fillna(0, ["request_count", "incident_count"]).groupBy("area").applyInPandas(lagged_correlations, RESULT)
+    within = F.col("event_day").between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date"))
+    dated = cells.withColumn("event_day", F.when(within, F.col("event_day")))
+    return dated.fillna(0, ["request_count", "incident_count"]).groupBy("area").applyInPandas(lagged_correlations, RESULT)

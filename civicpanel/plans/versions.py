@@ -112,3 +112,9 @@ def request_history(spark: SparkSession, base_dir: str, out: str | None = None)
     return written(
         history.request_states(landed, records_to_table(spark, base_dir)), out or output_path(spark, base_dir, "request_history")
     )
+
+
+def status_by_month(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Per borough, status and month: requests that had this status at the month's end by what had
+    arrived until then, from the stored history of all requests."""
+    return history.status_by_month(request_history(spark, base_dir, out or new_path(spark, "request_history")))

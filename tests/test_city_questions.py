@@ -23,6 +23,7 @@ JOBS = {
     "locate_requests": reporting.locate_requests,
     "nowcast_month_counts": reporting.nowcast_month_counts,
     "request_history": versions.request_history,
+    "status_by_month": versions.status_by_month,
     "complaint_patterns_before_arrests": reporting.complaint_patterns_before_arrests,
 }
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from civicpanel.operators import addresses, lead_lag, level_shifts, locate, nearest
+from civicpanel.operators import addresses, lead_lag, level_shifts, locate, nearest, patterns
 from civicpanel.plans import reporting
 from civicpanel.plans.cleaning import clean_landed
 from civicpanel.sources.column_types import column_types, read_inferred
@@ -55,6 +55,23 @@ def test_arrests_that_follow_requests(spark):
     assert flat[["corr", "low", "high"]].isna().all(axis=None)
 
 
+def test_area_without_events_in_the_range_keeps_its_lags(spark):
+    cells = spark.createDataFrame([("A", "2023-02-01", 4, 1), ("A", "1900-01-01", None, 2)], "area string, day string, request_count long, incident_count long")
+    got = lead_lag.lead_lag_correlation(cells.withColumn("event_day", F.to_date("day")).drop("day")).toPandas()
+    assert len(got) == 29 and got[["corr", "low", "high"]].isna().all(axis=None)
+
+
+def test_successions_equal_all_orders_of_requests():
+    rng = np.random.default_rng(8)
+    for size in (1, 2, 5, 12, 12, 12):
+        times, types = rng.integers(0, 8, size), rng.choice(list("abcd"), size)
+        events = list(zip(times.tolist(), types.tolist()))
+        wanted = {(p[1], q[1], None) for p, q in itertools.permutations(events, 2) if p[0] < q[0]}
+        wanted |= {(p[1], q[1], r[1]) for p, q, r in itertools.permutations(events, 3) if p[0] < q[0] < r[0]}
+        found = list(patterns.successions(times, types))
+        assert len(found) == len(set(found)) and set(found) == wanted
+
+
 def test_interval_covers_a_known_correlation():
     """Made-up counts with a correlation of 0.5 in 40 areas: about 95 in 100 intervals hold it."""
     days, covered = pd.date_range("2010-01-01", "2022-12-31"), 0
