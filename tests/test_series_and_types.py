@@ -1,6 +1,7 @@
 """Level shifts, lead and lag, address sketches and inferred column types against plain versions."""
 
 import itertools
+import time
 
 import numpy as np
 import pandas as pd
@@ -169,3 +170,26 @@ def test_inferred_read_keeps_leading_zeros(spark, scratch):
     got = read_inferred(spark, f"{scratch}/pages")
     assert dict(got.dtypes) == {"id": "bigint", "x": "double", "zip": "string"}
     assert sorted(map(tuple, got.select("id", "zip", "x").collect())) == [(1, "07123", 2.5), (2, "10001", None)]
+
+
+def test_weeks_of_many_complaint_types_count_quickly(spark, scratch):
+    """Made-up arrests far apart, each after the same 160 requests of 80 types: every pattern has all of them."""
+    weeks, n = 1_500, 80
+    place = [(F.lit(10) + F.col("id") * 0.03).alias("latitude"), F.lit(20.0).alias("longitude")]
+    arrests = spark.range(weeks).select(F.col("id").alias("arrest_key"), F.lit("2020-03-10").cast("timestamp_ntz").alias("arrest_date"), *place)
+    second = spark.range(2 * n).withColumnRenamed("id", "second")
+    requests = spark.range(weeks).crossJoin(second).select(
+        *place, F.timestamp_seconds(F.lit(1583600000) + F.col("second")).cast("timestamp_ntz").alias("created_date"),
+        F.format_string("type %02d", F.col("second") % n).alias("complaint_type"),
+    )
+
+    def keep(df, name):
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    began = time.monotonic()
+    got = patterns.complaint_patterns(requests, arrests, keep)
+    row = got.agg(F.count("*").alias("n"), F.min("arrests_before").alias("low"), F.max("arrests_before").alias("high"), F.max("arrests_after").alias("after")).first()
+    triples = sum(m > a or m < c for a, m, c in itertools.product(range(n), repeat=3))
+    assert (row.n, row.low, row.high, row.after) == (n + n**2 + triples, weeks, weeks, 0)
+    assert time.monotonic() - began < 60
