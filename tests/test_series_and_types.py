@@ -193,3 +193,27 @@ def test_weeks_of_many_complaint_types_count_quickly(spark, scratch):
     triples = sum(m > a or m < c for a, m, c in itertools.product(range(n), repeat=3))
     assert (row.n, row.low, row.high, row.after) == (n + n**2 + triples, weeks, weeks, 0)
     assert time.monotonic() - began < 60
+
+
+def test_nearest_among_crowded_positions(spark, scratch):
+    """Made-up positions, 60,000 on either side within 50 metres: comparing all pairs would take minutes."""
+    def crowd(seed):
+        return spark.range(60_000).select(
+            (F.lit(40.7) + F.rand(seed) * 0.0004).alias("latitude"), (F.lit(-73.9) + F.rand(seed + 1) * 0.0004).alias("longitude"),
+            F.col("id").cast("int").alias("precinct"),
+        )
+
+    def keep(df, name):
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    places, spots = keep(crowd(1), "places"), keep(crowd(5), "labelled")
+    began = time.monotonic()
+    got = nearest.nearest_label(places, spots, "precinct", keep).toPandas()
+    assert time.monotonic() - began < 60
+    assert len(got) == 60_000
+    known = spots.toPandas().sort_values("precinct")
+    lat, lon = np.radians(known["latitude"].to_numpy()), np.radians(known["longitude"].to_numpy())
+    for row in got.sample(50, random_state=1).itertuples():
+        half = np.sin((lat - np.radians(row.latitude)) / 2) ** 2 + np.cos(lat) * np.cos(np.radians(row.latitude)) * np.sin((lon - np.radians(row.longitude)) / 2) ** 2
+        assert row.precinct == np.argmin(np.round(2 * 6_371_000_000 * np.arcsin(np.sqrt(half))))
