@@ -12,6 +12,7 @@ silently puts values in the wrong columns when layouts drift. Instead:
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,11 +48,12 @@ def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     )
 
     def heads(batches):
-        for pdf in batches:
-            pdf["header"] = [_first_line(p) for p in pdf["path"]]
-            yield pdf
+        for batch in batches:
+            paths = batch.column("path")
+            heads = pa.array([_first_line(p) for p in paths.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([paths, heads], ["path", "header"])
 
-    return files.mapInPandas(heads, "path string, header string").withColumn("names", header_names(F.col("header")))
+    return files.mapInArrow(heads, "path string, header string").withColumn("names", header_names(F.col("header")))
 
 
 def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glob: str = "*.csv",
@@ -64,7 +66,7 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
     places = file_headers(spark, folder, glob).where(F.col("header").isNotNull()).select(
         F.col("path").alias("__path"),
         F.size(names).alias("__width"),
-        F.array(*[F.array_position(names, f.name) - 1 for f in declared.fields]).alias("__places"),
+        F.array(*[F.nullif(F.array_position(names, f.name), F.lit(0)).cast("int") - 1 for f in declared.fields]).alias("__places"),
     )
     places = written(places, new_path(spark, "csv_places"))
     width = places.agg(F.max("__width")).first()[0]
@@ -86,9 +88,8 @@ def read_by_header(spark: SparkSession, folder: str, declared: T.StructType, glo
     )
 
     def value(i: int, field: T.StructField):
-        place = F.get("__places", F.lit(i))
-        text = F.when(place >= 0, F.nullif(F.get("__values", place.cast("int")), F.lit("")))
-        return text.try_cast(field.dataType).alias(field.name)
+        # short on purpose: the JVM doesn't compile a row's code beyond 8,000 bytes, and runs it many times slower
+        return F.get("__values", F.get("__places", F.lit(i))).try_cast(field.dataType).alias(field.name)
 
     path = [F.col("__path").alias(path_column)] if path_column else []
     return rows.join(places, "__path").select(*[value(i, f) for i, f in enumerate(declared.fields)], *path)

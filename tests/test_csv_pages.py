@@ -1,8 +1,10 @@
 import os
+import re
 
 from pyspark.sql import types as T
 
 from civicpanel.sources.csv_pages import file_headers, read_by_header
+from civicpanel.sources.tables import REQUEST_SCHEMA
 
 DECLARED = T.StructType([
     T.StructField("unique_key", T.LongType()),
@@ -53,3 +55,16 @@ def test_all_layouts_are_one_scan(spark, scratch):
     _write(scratch)
     plan = read_by_header(spark, scratch, DECLARED)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 1 and "Union" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_row_code_is_short_enough_to_be_compiled(spark, scratch, capfd):
+    """The JVM interprets a method of more than 8,000 bytes, which takes several times as long per row."""
+    _write(scratch)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        read_by_header(spark, scratch, REQUEST_SCHEMA).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
