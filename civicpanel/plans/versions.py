@@ -69,7 +69,7 @@ def _apply_fold(spark: SparkSession, landed: DataFrame, panel: str, work: str, f
         return stored.join(months, "month", "left_semi").join(changes, counts.CELL, "full").select(
             *counts.CELL, F.coalesce("count_after", "request_count").alias("request_count"),
             F.year("event_day").alias("event_year"), F.month("event_day").alias("event_month"),
-        )
+        ).repartition(*MONTH_PARTITIONS)
 
     replace_partitions(spark, panel, MONTH_PARTITIONS, f"{work}/journal/fold={fold}", renewed)
     write_parquet(changes.agg(F.count("*").alias("cells")), f"{work}/done/fold={fold}")

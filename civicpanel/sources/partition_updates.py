@@ -25,14 +25,15 @@ def is_complete(path: str) -> bool:
 def replace_partitions(spark: SparkSession, table: str, by: list[str], journal: str, rows: Callable[[], DataFrame]) -> None:
     """Replaces the partitions (columns ``by``) of ``table`` that occur in ``rows()``.
 
-    ``rows`` is called only if ``journal`` doesn't hold them yet; it may read ``table``. A journal
+    ``rows`` is called only if ``journal`` doesn't hold them yet; it may read ``table``. It should return
+    the rows partitioned by ``by``, as each task writes a file for each partition it meets. A journal
     that this call wrote is removed once the partitions are in place.
     """
     own = not is_complete(journal)
     if own:
         write_parquet(rows(), journal)
     renewed = spark.read.parquet(journal)
-    renewed.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+    renewed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
     if own:
         fs, inner = filesystem(journal)
         fs.delete_dir(inner)
